@@ -369,7 +369,7 @@ p AS (SELECT year, asin,
       FROM lines WHERE order_date IS NOT NULL AND asin IS NOT NULL AND trim(asin, ' ') <> ''
       GROUP BY year, asin),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year
-        ORDER BY total_revenue DESC, order_count DESC, CAST(asin AS BLOB)) AS INTEGER) AS rank FROM p)
+        ORDER BY total_revenue DESC, order_count DESC, asin) AS INTEGER) AS rank FROM p)
 SELECT year, rank, asin, total_revenue, order_count FROM r WHERE rank <= 10
 """
 
