@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shoplake.operators import enrich, marts
 from shoplake.session import run_dir
 from shoplake.sources.sinks import read_parquet, write_partitioned
-from shoplake.sources.tables import read_purchases
+from shoplake.sources.tables import ddl_columns, read_purchases
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +130,8 @@ MART_SCHEMAS = {
 
 
 def read_mart(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    schema = T._parse_datatype_string(MART_SCHEMAS[name])
-    return read_parquet(spark, f"{out_dir}/{name}", schema).select(*schema.fieldNames())
+    ddl = MART_SCHEMAS[name]
+    return read_parquet(spark, f"{out_dir}/{name}", ddl).select(*[n for n, _ in ddl_columns(ddl)])
 
 
 def mart_summary(spark: SparkSession, out_dir: str) -> DataFrame:

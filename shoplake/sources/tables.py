@@ -7,6 +7,8 @@ and a file with a wrong type fails loudly instead of drifting.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -107,3 +109,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "purchases")
+
+
+def ddl_columns(ddl: str) -> list[tuple[str, str]]:
+    """(name, type) pairs of a ``name type, name type`` schema string."""
+    parts = re.split(r",\s*(?![^()]*\))", ddl.strip())
+    return [tuple(p.strip().split(None, 1)) for p in parts if p.strip()]
+
+
+def ddl_of(columns: list[tuple[str, str]]) -> str:
+    return ", ".join(f"{n} {t}" for n, t in columns)
