@@ -142,3 +142,9 @@ def emitted_carts(user_state: DataFrame, until: Column,
 
 def last_emitted(folded: DataFrame, until: Column, ttl_hours: int = rules.TTL_HOURS) -> DataFrame:
     return emitted_carts(user_last_state(folded), until, ttl_hours)
+
+
+CART_SCHEMA = (
+    f"user_id bigint, items {rules.ITEMS_TYPE}, totalItems bigint, totalPrice decimal(38,2), "
+    "updatedAt timestamp_ntz"
+)

@@ -213,3 +213,26 @@ SELECT request_id, subtotal, CAST(round(subtotal * 0.10, 2) AS DECIMAL(38,2)) AS
        client_total = CAST(round(subtotal * 1.10, 2) AS DECIMAL(38,2)) AS matches
 FROM t
 """
+
+STREAM_LINE_SCHEMA = (
+    "request_id string, line_no int, user_id bigint, order_ts timestamp_ntz, year int, month int, "
+    "asin string, product_title string, quantity int, unit_price decimal(10,2), "
+    "revenue decimal(21,2), data_source string"
+)
+
+ORDER_REQUEST_STREAM_SQL = f"""
+WITH e AS (SELECT request_id, user_id, created_at, unnest(j.items) AS x,
+                  unnest(generate_series(0, len(j.items) - 1)) AS line_no
+           FROM ({PARSED_REQUESTS_SQL}) WHERE valid AND len(reasons) = 0)
+SELECT request_id, CAST(line_no AS INTEGER) AS line_no,
+       CAST(coalesce(user_id, 1) AS BIGINT) AS user_id, created_at AS order_ts,
+       CAST(year(created_at) AS INTEGER) AS year, CAST(month(created_at) AS INTEGER) AS month,
+       coalesce(nullif(x.product_id, ''), nullif(x.asin, '')) AS asin,
+       coalesce(nullif(x.title, ''), 'Product') AS product_title,
+       TRY_CAST(x.quantity AS INTEGER) AS quantity,
+       TRY_CAST(x.price AS DECIMAL(10,2)) AS unit_price,
+       CAST(TRY_CAST(x.price AS DECIMAL(10,2)) * TRY_CAST(x.quantity AS INTEGER) AS DECIMAL(21,2))
+         AS revenue,
+       'CHECKOUT_STREAM' AS data_source
+FROM e
+"""

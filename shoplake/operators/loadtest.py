@@ -147,3 +147,10 @@ SELECT f.label, f.response_code, CAST(count(*) AS BIGINT) AS failures,
 FROM request_log f JOIN a ON f.label = a.label
 WHERE NOT f.success GROUP BY f.label, f.response_code
 """
+
+LATENCY_PER_MINUTE_SQL = """
+SELECT date_trunc('minute', ts) AS window_start, label, CAST(count(*) AS BIGINT) AS samples,
+       avg(CAST(elapsed_ms AS DOUBLE)) AS mean_elapsed,
+       CAST(count(*) FILTER (WHERE NOT success) AS BIGINT) AS errors, max(elapsed_ms) AS max_elapsed
+FROM request_log GROUP BY 1, 2
+"""
