@@ -119,3 +119,45 @@ def ddl_columns(ddl: str) -> list[tuple[str, str]]:
 
 def ddl_of(columns: list[tuple[str, str]]) -> str:
     return ", ".join(f"{n} {t}" for n, t in columns)
+
+
+def read_purchases_csv(spark: SparkSession, path: str, mode: str = "PERMISSIVE",
+                       date_format: str = "yyyy-MM-dd") -> DataFrame:
+    """Read the purchase-history CSV export (header row, eight columns by position).
+
+    The export's header names ("Order Date", "Purchase Price Per Unit", ...)
+    are replaced by the typed purchase schema, applied by position. A field
+    holding a doubled quote and a comma stays one field (``escape='"'``).
+    ``mode="FAILFAST"`` makes one unparseable value fail the whole read, as a
+    typed staging load must; the default turns such values into nulls.
+    """
+    return (
+        spark.read.schema(SCHEMAS["purchases"])
+        .option("header", True)
+        .option("enforceSchema", True)
+        .option("escape", '"')
+        .option("mode", mode)
+        .option("dateFormat", date_format)
+        .csv(path)
+    )
+
+
+def read_order_table(spark: SparkSession, url: str, table: str, properties: dict,
+                     partition_column: str | None = None, lower_bound: int | None = None,
+                     upper_bound: int | None = None, num_partitions: int | None = None,
+                     fetch_size: int = 1000) -> DataFrame:
+    """Read an order table over JDBC, in parallel slices of ``partition_column``.
+
+    Filters and column selections applied to the result are pushed into the
+    database's WHERE and SELECT by Spark's JDBC source, so the extract reads
+    only new rows (see ``operators.lake.select_new_rows``).
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    reader = reader.option("fetchsize", fetch_size)
+    for k, v in properties.items():
+        reader = reader.option(k, v)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", lower_bound).option("upperBound", upper_bound)
+                  .option("numPartitions", num_partitions))
+    return reader.load()
