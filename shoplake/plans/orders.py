@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import lake, orders, quality
 from shoplake.session import cut_lineage, run_dir
-from shoplake.sources.sinks import read_if_exists, read_parquet, write_partitioned
+from shoplake.sources.sinks import in_partitions, read_if_exists, read_parquet, write_partitioned
 from shoplake.sources.tables import ddl_columns, ddl_of, read_purchases, read_table
 
 # The sync run the lake reports describe: a first run into an empty lake.
@@ -60,10 +60,14 @@ def sync_orders(spark: SparkSession, shop_orders: DataFrame, order_items: DataFr
         return {"orders": 0, "lines": 0, "mark": mark}
     items = lake.select_new_rows(order_items, mark, as_of)
     lines = lake.conform_order_lines(chosen, items, F.lit(run_ts).cast("timestamp_ntz"))
+    lines = cut_lineage(lines)
     existing = read_lake(spark, lake_path)
     if existing is not None:
-        lines = lines.join(existing.select("order_item_id"), "order_item_id", "left_anti")
-    lines = cut_lineage(lines)
+        # A line's folder follows from its order's creation time, so only the
+        # folders the new lines fall into can already hold them.
+        months = [tuple(r) for r in lines.select(*lake.LAKE_PARTITIONS).distinct().collect()]
+        seen = in_partitions(existing, lake.LAKE_PARTITIONS, months).select("order_item_id")
+        lines = cut_lineage(lines.join(seen, "order_item_id", "left_anti"))
     n_lines = lines.count()
     write_partitioned(lines, lake_path, lake.LAKE_PARTITIONS, mode="append")
     new_mark = max(mark, int(summary["max_id"]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
@@ -19,6 +20,21 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
        .parquet(path))
 
 
+def in_partitions(df: DataFrame, keys: list[str], values: list[tuple]) -> DataFrame:
+    """Rows whose partition columns equal one of ``values`` (nulls match nulls).
+
+    The condition is a disjunction of literals on partition columns, so the
+    Parquet reader skips every other folder.
+    """
+    cond = F.lit(False)
+    for v in values:
+        one = F.lit(True)
+        for k, x in zip(keys, v):
+            one = one & (F.col(k).isNull() if x is None else (F.col(k) == F.lit(x)))
+        cond = cond | one
+    return df.where(cond)
+
+
 def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import carts, checkout, enrich
-from shoplake.sources.sinks import read_if_exists, read_parquet
+from shoplake.sources.sinks import in_partitions, read_if_exists, read_parquet
 from shoplake.sources.tables import SCHEMAS
 
 
@@ -49,10 +49,7 @@ def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> Non
 
 
 def _months_filter(df: DataFrame, months: list[tuple]) -> DataFrame:
-    cond = F.lit(False)
-    for y, m in months:
-        cond = cond | (F.col("year").eqNullSafe(F.lit(y)) & F.col("month").eqNullSafe(F.lit(m)))
-    return df.where(cond)
+    return in_partitions(df, ["year", "month"], months)
 
 
 # ---------------------------------------------------------------------------
