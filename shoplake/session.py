@@ -7,7 +7,6 @@ local session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -33,11 +32,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared folder for one run of a job."""
-    path = f"{shared_dir(spark)}/shoplake-runs/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A unique path under the shared folder for one run of a job; writers create it."""
+    return f"{shared_dir(spark)}/shoplake-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
