@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import exact_dedup, language, packing, quality, token_counts, unigram
+from shoplake.llm import exact_dedup, language, packing, quality, sanitise, token_counts, unigram
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +54,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     predicted = language.identify(docs, language.learn_profiles(docs.filter(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data and revealing words in every document, as counts and spans."""
+    found = sanitise.find_spans(documents(spark, data_dir), carry=["doc_id"])
+    listed = F.concat_ws(",", F.transform("spans", lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+    words = F.concat_ws(",", F.transform("terms", lambda t: F.concat_ws(":", F.lit("term"), t.start, t.end)))
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as long) as n_{kind}") for kind in sanitise.KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed, 256).alias("base_sha256"),
+        F.concat_ws(",", F.when(F.size("spans") > 0, listed), F.when(F.size("terms") > 0, words)).alias("spans"),
+    )
