@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import exact_dedup, language, packing, quality, sanitise, token_counts, unigram
+from shoplake.llm import exact_dedup, language, ngram_join, packing, quality, sanitise, token_counts, unigram
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +66,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *counts, F.sha2(listed, 256).alias("base_sha256"),
         F.concat_ws(",", F.when(F.size("spans") > 0, listed), F.when(F.size("terms") > 0, words)).alias("spans"),
     )
+
+
+def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents grouped by near-equal sets of five-word shingles."""
+    return ngram_join.similar_documents(documents(spark, data_dir)).withColumnRenamed("n_ngrams", "n_shingles")
