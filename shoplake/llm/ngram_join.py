@@ -245,7 +245,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     signed = stored(signatures(rows, list_lengths(rows.select("text"))), "ngram-signatures")
     met = stored(blocks(signed), "ngram-blocks")
 
-    first = signed.filter("n > 0").groupBy("digest", "check").agg(F.min("id").alias("first"), F.min(F.struct("id", "n")).alias("any"))
+    first = signed.filter("n > 0").groupBy("digest", "check").agg(F.min("id").alias("first"))
     wanted = met.select("digest").distinct().join(first, "digest").select(F.col("first").alias("id"))
 
     def make():
@@ -267,3 +267,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return signed.join(groups, ["digest", "check"], "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_ngrams"), F.coalesce("component", "id").alias("component_id")
     )
+
+
+def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents with one left of each group of similar ones: that with the smallest id.
+
+    All columns are kept as they are. A row without an id stands behind all
+    others of its group. Rows that repeat an id stay or go together.
+    """
+    # Rows without an id get a large one made from their text.
+    made = F.shiftrightunsigned(F.xxhash64(F.col(text_col)), 2) + F.lit(2**62)
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(id_col).cast("long"), made).alias("id"), F.col(text_col).alias("text"))
+    gone = similar_documents(rows, "id").filter("component_id != id").select("id").distinct()
+    kept = rows.join(gone, "id", "left_anti")
+    return kept.select("row.*")

@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import exact_dedup, language, ngram_join, packing, quality, sanitise, token_counts, unigram
+from shoplake.llm import (
+    byte_repeats,
+    exact_dedup,
+    language,
+    ngram_join,
+    packing,
+    quality,
+    sanitise,
+    token_counts,
+    unigram,
+    word_repeats,
+)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +82,15 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by near-equal sets of five-word shingles."""
     return ngram_join.similar_documents(documents(spark, data_dir)).withColumnRenamed("n_ngrams", "n_shingles")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte strings of earlier documents."""
+    left = byte_repeats.remove_repeated_bytes(documents(spark, data_dir))
+    return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 20-word sequences that occur earlier."""
+    left = word_repeats.remove_repeated_words(documents(spark, data_dir))
+    return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
