@@ -10,9 +10,10 @@ Spread over a cluster, this takes three steps:
 1. List lengths are estimated from counts of all n-grams in a fixed number of
    buckets. With all but the shortest lists set aside as long, a partner must
    appear on at least one short list; only those are built.
-2. Documents that meet on a short list form a block. Lists with the same
-   documents are one block, so a family of near copies meets once, not once
-   per n-gram, and n-grams of shared boilerplate never become short lists.
+2. Documents that meet on a short list form a block, named after one of them.
+   Blocks with one name are joined, so a family of near copies meets a few
+   times, not once per n-gram. N-grams of shared boilerplate are on long lists
+   and bring no documents together.
 3. The blocks' documents are searched against each other by DivideSkip, with
    their whole sets of n-grams. Within a block only links that join documents
    not yet connected are returned.
@@ -125,36 +126,58 @@ def signatures(docs: DataFrame, lengths: np.ndarray) -> DataFrame:
 
 
 def blocks(signed: DataFrame) -> DataFrame:
-    """Documents that meet on a short list: block, digest."""
-    lists = signed.select(F.explode("short").alias("ngram"), "digest").repartition("ngram")
+    """Documents that meet on a short list and are near enough in size: block, part, digest.
+
+    The smaller of two partners shares at least 8/9 of its n-grams, so it need
+    only be looked for on the first ninth of its lists.
+    """
+    shared = F.ceil(2 * MIN_PERCENT * F.col("n") / (100 + MIN_PERCENT))
+    lists = signed.select("digest", "n", F.posexplode("short").alias("at", "ngram")).select(
+        "ngram", "n", (F.col("at") > F.col("n") - shared).alias("larger_only"), "digest"
+    )
 
     def meet(batches):
         batches = [b for b in batches if b.num_rows]
         if not batches:
             return
-        ngram, digest = (np.concatenate([b.column(c).to_numpy() for b in batches]) for c in ("ngram", "digest"))
+        columns = [np.concatenate([b.column(c).to_numpy(zero_copy_only=False) for b in batches]) for c in ("ngram", "n", "larger_only", "digest")]
         del batches
-        order = np.lexsort((digest, ngram))
-        ngram, digest = ngram[order], digest[order]
-        new = np.ones(len(ngram), bool)  # not another copy on the same list
-        new[1:] = (ngram[1:] != ngram[:-1]) | (digest[1:] != digest[:-1])
-        ngram, digest = ngram[new], digest[new]
-        first = np.flatnonzero(np.r_[True, ngram[1:] != ngram[:-1]])
-        size = np.diff(np.r_[first, len(ngram)])
-        members = np.add.reduceat(mix(digest.view(np.uint64).copy()), first)
-        _, one_each = np.unique(members[size > 1], return_index=True)
-        for start, count in zip(first[size > 1][one_each], size[size > 1][one_each], strict=True):
-            own, block = digest[start : start + count], int(members[np.searchsorted(first, start)].view(np.int64))
-            parts = [own[i : i + BLOCK_PART] for i in range(0, count, BLOCK_PART)]
-            for i, part in enumerate(parts):
-                for j in range(i, len(parts)) if len(parts) == 1 else range(i + 1, len(parts)):
-                    both = part if i == j else np.concatenate([part, parts[j]])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(both), block)), pa.array(np.full(len(both), i * len(parts) + j)), pa.array(both)],
-                        names=["block", "part", "digest"],
-                    )
-
-    return lists.mapInArrow(meet, "block long, part long, digest long").distinct()
+        order = np.lexsort(columns[::-1])
+        ngram, n, larger_only, digest = (c[order] for c in columns)
+
+        def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            """Whether rows a and b, the latter not smaller, may be partners."""
+            return (ngram[a] == ngram[b]) & (100 * n[a] >= MIN_PERCENT * n[b])
+
+        def keep(rows: np.ndarray) -> None:
+            nonlocal ngram, n, larger_only, digest
+            ngram, n, larger_only, digest = ngram[rows], n[rows], larger_only[rows], digest[rows]
+
+        keep(np.r_[True, (ngram[1:] != ngram[:-1]) | (digest[1:] != digest[:-1])])  # copies from several tasks
+        at = np.arange(len(n))
+        smaller = np.r_[0, np.maximum.accumulate(np.where(larger_only, -1, at))[:-1]]
+        has_smaller = (smaller >= 0) & (smaller < at) & near(smaller, at)
+        has_larger = ~larger_only & np.r_[near(at[:-1], at[1:]), False]
+        keep(has_smaller | has_larger)
+        if not len(n):
+            return
+        at = np.arange(len(n))
+        first = np.flatnonzero(np.r_[True, ~near(at[:-1], at[1:])])
+        block = np.repeat(np.minimum.reduceat(digest, first), np.diff(np.r_[first, len(n)]))
+        order = np.lexsort((digest, block))
+        block, digest = block[order], digest[order]
+        new = np.r_[True, (block[1:] != block[:-1]) | (digest[1:] != digest[:-1])]
+        yield pa.RecordBatch.from_arrays([pa.array(block[new]), pa.array(digest[new])], names=["block", "digest"])
+
+    met = stored(lists.repartition("ngram").mapInArrow(meet, "block long, digest long").distinct(), "ngram-blocks")
+    # A block of k parts is searched as every two parts together.
+    sizes = met.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_PART).alias("k"))
+    own = F.pmod(F.xxhash64("digest"), F.col("k"))
+    pairs = F.transform(
+        F.filter(F.sequence(F.lit(0), F.col("k") - 1), lambda other: (other != own) | (F.col("k") == 1)),
+        lambda other: F.least(own, other) * F.col("k") + F.greatest(own, other),
+    )
+    return met.join(sizes, "block").select("block", F.explode(pairs).alias("part"), "digest")
 
 
 def divide_skip(lists: list[list[int]], least: int) -> list[int]:
@@ -243,7 +266,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stored(signatures(rows, list_lengths(rows.select("text"))), "ngram-signatures")
-    met = stored(blocks(signed), "ngram-blocks")
+    met = blocks(signed)
 
     first = signed.filter("n > 0").groupBy("digest", "check").agg(F.min("id").alias("first"))
     wanted = met.select("digest").distinct().join(first, "digest").select(F.col("first").alias("id"))

@@ -9,11 +9,11 @@ two documents agree, they are cut alike.
 1. Segments are sent to the index by their q-gram. If a whole segment stands
    earlier in the corpus, all of its windows are repeats. This settles copies
    and the inside of repeated passages.
-2. Segments that only share their q-gram with an earlier, different segment lie
-   at the edge of a repeat. The first of each kind is checked window by window.
+2. Segments that only share their q-gram with a different segment may lie at the
+   edge of a repeat. The first of each kind is checked window by window.
 
 Documents travel in *shards* of a few megabytes. The index answers with one bit
-per segment, in the order in which the shard lists them.
+per item, in the order in which the shard lists them.
 """
 
 from __future__ import annotations
@@ -141,103 +141,119 @@ def _long(sent: pa.Scalar) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
-def _index_part(grams: np.ndarray, parts: int) -> np.ndarray:
-    return ((grams >> np.uint64(40)) % np.uint64(parts)).astype(np.int64)
+class Items(NamedTuple):
+    """Things of a shard to look for in the index, in order.
+
+    Items with equal ``key`` and ``kind`` are equal.
+    """
+
+    key: np.ndarray
+    kind: np.ndarray
+    id: np.ndarray  # its document's id
 
 
-def _settle(found: DataFrame, search: Search, parts: int) -> DataFrame:
-    """Ask the index about every segment: shard, part, repeated and edge (a bit per segment)."""
+def _earlier(items: Items, within: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each of these items stands earlier among them, and whether its key has other kinds."""
+    order = np.lexsort((items.id, items.kind, items.key))
+    key, kind, ids = (column[order] for column in items)
+    new_key = np.r_[True, key[1:] != key[:-1]]
+    new = new_key | np.r_[True, kind[1:] != kind[:-1]]
+    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    repeated, kinds = np.empty((2, len(order)), bool)
+    repeated[order] = ~new if within else ids[first] < ids
+    kinds[order] = (np.add.reduceat(new.astype(np.int64), np.flatnonzero(new_key)) > 1)[np.cumsum(new_key) - 1]
+    return repeated, kinds
+
+
+def _to_ask(items: Items, within: bool, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Items that their own shard doesn't settle, by index partition, and each partition's limits.
+
+    Of many equal items in a shard, such as a line that every page of a site
+    has, only those of one document are sent.
+    """
+    if not len(items.key):
+        return np.zeros(0, np.int64), np.zeros(parts + 1, np.int64), np.zeros(0, bool)
+    settled, _ = _earlier(items, within)
+    ask = np.flatnonzero(~settled)
+    part = ((items.key[ask] >> np.uint64(40)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    return ask[order], np.searchsorted(part[order], np.arange(parts + 1)), settled
+
+
+def _ask(table: DataFrame, items_of: Callable, within: bool, parts: int) -> DataFrame:
+    """Look all items up in the index: shard, part, repeated and edge (a bit per item asked for).
+
+    An item is an edge if it is new but its key is known with another kind.
+    """
 
     def send(batches):
         for batch in batches:
             for row, ids, data, offsets in unpack(batch):
-                cut = segments(search.read(data, offsets), search.q)
-                part = _index_part(cut.gram, parts)
-                order = np.argsort(part, kind="stable")
-                limits = np.searchsorted(part[order], np.arange(parts + 1))
-                out: dict[str, list] = {c: [] for c in ("shard", "part", "ids", "counts", "grams", "wholes")}
+                items = items_of(row, ids, data, offsets)
+                ask, limits, _ = _to_ask(items, within, parts)
+                out: dict[str, list] = {name: [] for name in sent.names}
                 for p in np.flatnonzero(np.diff(limits)):
-                    own = order[limits[p] : limits[p + 1]]
-                    docs, counts = np.unique(cut.doc[own], return_counts=True)
-                    values = (row["shard"].as_py(), p, ids[docs], counts, _short(cut.gram[own]), _short(cut.whole[own]))
+                    own = ask[limits[p] : limits[p + 1]]
+                    starts = np.flatnonzero(np.r_[True, items.id[own][1:] != items.id[own][:-1]])
+                    values = (
+                        row["shard"].as_py(), p, items.id[own][starts], np.diff(np.r_[starts, len(own)]),
+                        _short(items.key[own]), _short(items.kind[own]) if items.kind.any() else b"",
+                    )
                     for column, value in zip(out.values(), values, strict=True):
                         column.append(value)
                 yield pa.RecordBatch.from_pydict(out, schema=sent)
 
     sent = pa.schema([
         ("shard", pa.int64()), ("part", pa.int32()), ("ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())),
-        ("grams", pa.binary()), ("wholes", pa.binary()),
+        ("keys", pa.binary()), ("kinds", pa.binary()),
     ])
 
     def answer(batches):
         rows = [(b, i) for b in batches for i in range(b.num_rows)]
         if not rows:
             return
-        # Earlier documents first, and within a document earlier segments first.
         rows.sort(key=lambda r: r[0].column("shard")[r[1]].as_py())
-        grams, wholes = (np.concatenate([_long(b.column(c)[i]) for b, i in rows]) for c in ("grams", "wholes"))
-        docs = np.concatenate([
+        keys, kinds = (np.concatenate([_long(b.column(c)[i]) for b, i in rows]) for c in ("keys", "kinds"))
+        ids = np.concatenate([
             np.repeat(*(b.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("ids", "counts"))) for b, i in rows
         ])
-        order = np.lexsort((docs, wholes, grams))
-        grams, wholes, docs = grams[order], wholes[order], docs[order]
-        new_gram = np.r_[True, grams[1:] != grams[:-1]]
-        new_whole = new_gram | np.r_[True, wholes[1:] != wholes[:-1]]
-        first = np.maximum.accumulate(np.where(new_whole, np.arange(len(docs)), 0))
-        repeated = ~new_whole if search.within else docs[first] < docs
-        kinds = np.add.reduceat(new_whole.astype(np.int64), np.flatnonzero(new_gram))
-        edge = ~repeated & (kinds > 1)[np.cumsum(new_gram) - 1]
-        bits = np.zeros((2, len(docs)), bool)
-        bits[:, order] = repeated, edge
-        at = 0
+        repeated, other = _earlier(Items(keys, kinds if len(kinds) else np.zeros_like(keys), ids), within)
+        edge, at = other & ~repeated, 0
         for b, i in rows:
-            to = at + len(b.column("grams")[i].as_buffer()) // _SENT_BYTES
+            to = at + len(b.column("keys")[i].as_buffer()) // _SENT_BYTES
             yield pa.RecordBatch.from_pydict({
                 "shard": b.column("shard").slice(i, 1), "part": b.column("part").slice(i, 1),
-                "repeated": [np.packbits(bits[0, at:to]).tobytes()], "edge": [np.packbits(bits[1, at:to]).tobytes()],
+                "repeated": [np.packbits(repeated[at:to]).tobytes()], "edge": [np.packbits(edge[at:to]).tobytes()],
             })
             at = to
 
-    asked = found.mapInArrow(send, "shard long, part int, ids array<long>, counts array<int>, grams binary, wholes binary")
-    return asked.repartitionById(parts, F.col("part")).mapInArrow(
-        answer, "shard long, part int, repeated binary, edge binary"
-    )
+    asked = table.mapInArrow(send, "shard long, part int, ids array<long>, counts array<int>, keys binary, kinds binary")
+    answers = asked.repartitionById(parts, F.col("part")).mapInArrow(answer, "shard long, part int, repeated binary, edge binary")
+    return stored(answers, "index-answers").groupBy("shard").agg(F.collect_list(F.struct("part", "repeated", "edge")).alias("answers"))
 
 
-def _marked(answers: pa.Scalar, field: str, part: np.ndarray) -> np.ndarray:
-    """The segments of a shard whose bit is set in the index's answers."""
-    out = np.zeros(len(part), bool)
-    order = np.argsort(part, kind="stable")
+def _answers(items: Items, answers: pa.Scalar, within: bool, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The repeated items and the edges of a shard, from its own content and the index's answers."""
+    ask, limits, repeated = _to_ask(items, within, parts)
+    edge = np.zeros(len(repeated), bool)
     for answer in answers.as_py() or []:
-        lo, hi = np.searchsorted(part[order], [answer["part"], answer["part"] + 1])
-        out[order[lo:hi]] = np.unpackbits(np.frombuffer(answer[field], np.uint8), count=hi - lo).astype(bool)
-    return np.flatnonzero(out)
+        own = ask[limits[answer["part"]] : limits[answer["part"] + 1]]
+        for flags, field in ((repeated, "repeated"), (edge, "edge")):
+            flags[own] = np.unpackbits(np.frombuffer(answer[field], np.uint8), count=len(own)).astype(bool)
+    return np.flatnonzero(repeated), np.flatnonzero(edge)
 
 
-def _edge_windows(asked: DataFrame, search: Search, parts: int) -> DataFrame:
-    """Windows to check one by one: window (identifier), doc, at (place in the document), shard, place.
+def _windows(symbols: Symbols, cut: Segments, edge: np.ndarray, ids: np.ndarray, q: int) -> tuple[np.ndarray, Items]:
+    """The windows of some segments: their places, and what identifies them.
 
     A window's identifier is made from those of its two q-grams: windows in
     the same q-gram's bucket are told apart by the bucket q symbols later.
     """
-
-    def read(batches):
-        for batch in batches:
-            for row, ids, data, offsets in unpack(batch):
-                symbols = search.read(data, offsets)
-                cut = segments(symbols, search.q)
-                edge = _marked(row["answers"], "edge", _index_part(cut.gram, parts))
-                sizes = cut.last[edge] - cut.first[edge] + 1
-                place = np.repeat(cut.first[edge] - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(sizes.sum()) if len(edge) else edge
-                bucket = span_hashes(symbols.sums, place, place + search.q)
-                later = span_hashes(symbols.sums, place + search.q, place + 2 * search.q)
-                doc = np.repeat(cut.doc[edge], sizes)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(mix(bucket * np.uint64(0x9E3779B97F4A7C15) + later).view(np.int64)), pa.array(ids[doc]),
-                    pa.array(place - symbols.bounds[doc]), pa.array(np.full(len(place), row["shard"].as_py())), pa.array(place),
-                ], names=["window", "doc", "at", "shard", "place"])
-
-    return asked.mapInArrow(read, "window long, doc long, at long, shard long, place long")
+    sizes = cut.last[edge] - cut.first[edge] + 1
+    place = np.repeat(cut.first[edge] - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(sizes.sum()) if len(edge) else edge
+    bucket, later = (span_hashes(symbols.sums, place + k, place + k + q) for k in (0, q))
+    key = mix(bucket * np.uint64(0x9E3779B97F4A7C15) + later)
+    return place, Items(key, np.zeros_like(key), ids[np.repeat(cut.doc[edge], sizes)])
 
 
 def covered(docs: DataFrame, search: Search, finish: Callable, schema: str, id_col: str, text_col: str) -> DataFrame:
@@ -248,29 +264,33 @@ def covered(docs: DataFrame, search: Search, finish: Callable, schema: str, id_c
     of ``schema``.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    q, within = search.q, search.within
+
+    def whole(row, ids, data, offsets) -> Items:
+        cut = segments(search.read(data, offsets), q)
+        return Items(cut.gram, cut.whole, ids[cut.doc])
+
+    def single(row, ids, data, offsets) -> Items:
+        symbols = search.read(data, offsets)
+        cut = segments(symbols, q)
+        _, edge = _answers(Items(cut.gram, cut.whole, ids[cut.doc]), row["answers"], within, parts)
+        return _windows(symbols, cut, edge, ids, q)[1]
+
     found = shards(docs, id_col, text_col)
-    answers = stored(_settle(found, search, parts), "segment-answers")
-    per_shard = answers.groupBy("shard").agg(F.collect_list(F.struct("part", "repeated", "edge")).alias("answers"))
-    asked = found.join(per_shard, "shard", "left")
-
-    windows = stored(_edge_windows(asked, search, parts), "edge-windows")
-    order = F.struct("doc", "at") if search.within else F.col("doc")
-    earliest = windows.groupBy("window").agg(F.min(order).alias("earliest"), F.count("*").alias("n")).filter("n > 1")
-    places = (
-        windows.join(earliest, "window").filter(F.col("earliest") < order)
-        .groupBy("shard").agg(F.collect_list("place").alias("places"))
-    )
+    asked = found.join(_ask(found, whole, within, parts), "shard", "left")
+    checked = _ask(asked, single, within, parts).withColumnRenamed("answers", "checked")
 
     def end(batches):
         for batch in batches:
             for row, ids, data, offsets in unpack(batch):
                 symbols = search.read(data, offsets)
-                cut = segments(symbols, search.q)
-                repeated = _marked(row["answers"], "repeated", _index_part(cut.gram, parts))
-                single = row["places"].values.to_numpy(zero_copy_only=False) if row["places"].is_valid else repeated[:0]
+                cut = segments(symbols, q)
+                repeated, edge = _answers(Items(cut.gram, cut.whole, ids[cut.doc]), row["answers"], within, parts)
+                place, items = _windows(symbols, cut, edge, ids, q)
+                place = place[_answers(items, row["checked"], within, parts)[0]]
                 edges = np.zeros(len(symbols.sums), np.int64)
-                np.add.at(edges, np.r_[cut.first[repeated], single], 1)
-                np.add.at(edges, np.r_[cut.last[repeated], single] + 2 * search.q, -1)
+                np.add.at(edges, np.r_[cut.first[repeated], place], 1)
+                np.add.at(edges, np.r_[cut.last[repeated], place] + 2 * q, -1)
                 yield pa.RecordBatch.from_pydict(finish(ids, data, offsets, np.cumsum(edges)[:-1] > 0))
 
-    return asked.join(places, "shard", "left").mapInArrow(end, schema)
+    return asked.join(checked, "shard", "left").mapInArrow(end, schema)
