@@ -17,6 +17,7 @@ best-fit one.
 from __future__ import annotations
 
 import zlib
+from array import array
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -26,11 +27,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from shoplake.llm.arrow_pass import each_batch
 from shoplake.llm.storage import stored
-from shoplake.llm.word_memo import WordMemo
+from shoplake.llm.word_tokenizer import token_ids, token_memo
 
 #: Steps the search may spend beyond the first descent; it keeps the best packing found.
 SEARCH_STEPS = 20_000
@@ -156,20 +156,13 @@ def token_pieces(
         description = file.read()
 
     def make():
-        tokenizer = Tokenizer.from_str(description)
-        task, seen = TaskContext.get().partitionId(), Counter()
-
-        def tokenise(words: list[str]) -> list[bytes]:
-            found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-        memo, end, step = WordMemo(tokenise), np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
+        memo, task, seen = token_memo(description), TaskContext.get().partitionId(), Counter()
+        end, step = array("I", [end_id]).tobytes(), 4 * capacity
 
         def handle(batch: pa.RecordBatch) -> dict:
             out: dict[str, list] = {k: [] for k in ("id", "piece", "start", "length", "ids_crc32", "task", "nth", "ids")}
             for key, text in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
-                words = (text.as_py() or "").replace("\n", " ").split(" ")
-                ids = b"".join(memo.of(words)) + end
+                ids = token_ids(text.as_py() or "", memo) + end
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
                     length = len(part) // 4

@@ -15,6 +15,7 @@ library's own count.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -51,6 +52,20 @@ def pre_tokens(text: str) -> list[str]:
     return text.split(" ")
 
 
+@lru_cache(maxsize=1)
+def _count_memo(model_bytes: bytes) -> WordMemo:
+    """Tokens per word, kept for all tasks that a Python worker runs."""
+    model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes)
+    whole = whole_tokens(model)
+
+    def merge(words: list[str]) -> list[int]:
+        rest = [w for w in words if w not in whole]
+        merged = iter(map(len, model.encode(rest, num_threads=1)))
+        return [1 if w in whole else next(merged) for w in words]
+
+    return WordMemo(merge)
+
+
 def count_tokens(
     docs: DataFrame, model_path: str, max_tokens: int = 4096, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -64,15 +79,7 @@ def count_tokens(
     model_bytes = _read_bytes(model_path)
 
     def make():
-        model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes)
-        whole = whole_tokens(model)
-
-        def merge(words: list[str]) -> list[int]:
-            rest = [w for w in words if w not in whole]
-            merged = iter(map(len, model.encode(rest, num_threads=1)))
-            return [1 if w in whole else next(merged) for w in words]
-
-        memo = WordMemo(merge)
+        memo = _count_memo(model_bytes)
 
         def handle(batch: pa.RecordBatch) -> dict:
             texts = batch.column("text").fill_null("")

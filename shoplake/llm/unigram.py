@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from array import array
+from functools import lru_cache
 
 import pyarrow as pa
 import sentencepiece
@@ -104,6 +105,12 @@ class Vocabulary:
         return text.replace(MARK, " ").removeprefix(" ")
 
 
+@lru_cache(maxsize=1)
+def _word_memo(model_bytes: bytes, ranked: bool) -> WordMemo:
+    """Token ids per word, kept for all tasks that a Python worker runs."""
+    return WordMemo(Vocabulary(model_bytes, ranked).encode_words)
+
+
 def encode(
     docs: DataFrame, model_path: str, ranked: bool, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -116,7 +123,7 @@ def encode(
     model_bytes = _read_bytes(model_path)
 
     def make():
-        memo = WordMemo(Vocabulary(model_bytes, ranked).encode_words)
+        memo = _word_memo(model_bytes, ranked)
 
         def handle(batch: pa.RecordBatch) -> dict:
             rows = [b"".join(memo.of(pre_tokens(t.as_py() or ""))) for t in batch.column("text")]
