@@ -32,14 +32,16 @@ _PRE_TOKEN = re.compile(" *[^ ]+| +$")
 def whole_tokens(model: sentencepiece.SentencePieceProcessor) -> frozenset[str]:
     """Words (without their mark) that the model encodes as one token.
 
-    Raises ValueError if the vocabulary holds a piece that reaches from one
-    pre-token into the next, since counts would then not add up.
+    Raises ValueError if the vocabulary lacks the mark as a piece, or holds one
+    that reaches from one pre-token into the next: counts would not add up.
     """
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-    if any(re.search(f"[^{MARK}]{MARK}", p) for p in pieces):
-        raise ValueError("a piece of this vocabulary spans two words")
+    if MARK not in pieces or any(re.search(f"[^{MARK}]{MARK}", p) for p in pieces):
+        raise ValueError("this vocabulary has no mark of its own or a piece that spans two words")
     words = [p[1:] for p in pieces if len(p) > 1 and p[0] == MARK and p[1] != MARK]
-    return frozenset(w for w, ids in zip(words, model.encode(words, num_threads=1), strict=True) if len(ids) == 1)
+    whole = {w for w, ids in zip(words, model.encode(words, num_threads=1), strict=True) if len(ids) == 1}
+    # A mark without a word, as after a text's last space; the library drops it if encoded alone.
+    return frozenset(whole | {""})
 
 
 def pre_tokens(text: str) -> list[str]:
