@@ -47,6 +47,7 @@ def weekend_flag(date: Column) -> Column:
 
 
 def epoch_millis(ts: Column) -> Column:
-    """Milliseconds since 1970-01-01 of a zone-less timestamp."""
+    """Milliseconds since 1970-01-01 of a zone-less timestamp, whatever the session's zone."""
     origin = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MILLISECOND", origin, ts)
+    seconds = (ts - origin).cast("interval second").cast("decimal(20,6)")
+    return F.floor(seconds * 1000).cast("long")

@@ -43,8 +43,14 @@ def parse_body(body: Column) -> Column:
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the body parses as a JSON object."""
-    return F.json_object_keys(body).isNotNull()
+    """True when the body is one JSON object and nothing else.
+
+    The JSON functions stop reading after the first value. Inside an array and
+    as a member of an object, trailing text breaks the whole.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    whole = F.json_object_keys(F.concat(F.lit('{"k":'), body, F.lit("}"))).isNotNull()
+    return F.coalesce(alone & whole & F.json_object_keys(body).isNotNull(), F.lit(False))
 
 
 def non_empty(c: Column) -> Column:

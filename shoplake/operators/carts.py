@@ -65,8 +65,9 @@ def _cart_row(items: Column, updated: Column) -> list[Column]:
 
 def replay(events: DataFrame, as_of: dt.datetime, ttl_hours: int = rules.TTL_HOURS) -> DataFrame:
     """Per-segment fold of the commands sent before ``as_of``."""
-    before = distinct_events(events).where(F.col("ts") < F.lit(as_of).cast("timestamp_ntz"))
-    return segments(before, ttl_hours)
+    # Copies of a command are identical, so the filter may go first and reaches the scan.
+    before = events.where(F.col("ts") < F.lit(as_of).cast("timestamp_ntz"))
+    return segments(distinct_events(before), ttl_hours)
 
 
 def carts_at(folded: DataFrame, as_of: dt.datetime, ttl_hours: int = rules.TTL_HOURS) -> DataFrame:

@@ -278,6 +278,24 @@ def category_upsert(categories: DataFrame, products: DataFrame, created_at: Colu
     return categories.unionByName(missing_categories(categories, products, created_at))
 
 
+def price_drift(purchases: DataFrame) -> DataFrame:
+    """Purchase prices per product and year, with the change from its previous year on record."""
+    priced = purchases.where(
+        F.col("order_date").isNotNull() & F.col("unit_price").isNotNull() & (F.trim("asin") != "")
+    )
+    yearly = priced.groupBy("asin", F.year("order_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("lines"), F.min("unit_price").alias("min_price"),
+        F.max("unit_price").alias("max_price"), F.sum(F.col("unit_price").cast("decimal(28,2)")).alias("total"),
+    )
+    mean = F.col("total").cast("double") / F.col("lines")
+    before = F.lag(mean).over(Window.partitionBy("asin").orderBy("year"))
+    return yearly.select(
+        "asin", "year", "lines", "min_price", "max_price",
+        F.round(F.col("total") / F.col("lines"), 2).cast("decimal(14,2)").alias("avg_price"),
+        F.when(before != 0, 100 * (mean - before) / before).alias("change_pct"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the catalog queries, over views of the raw tables.
 

@@ -229,33 +229,17 @@ def mart_consistency_check(marts: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-# Days whose estimate is at most this many customers are counted exactly.
-EXACT_CUSTOMER_THRESHOLD = 1000
+def approx_daily_customers(purchases: DataFrame, log2_entries: int = 14) -> DataFrame:
+    """Distinct customers per day from one theta sketch per day.
 
-
-def approx_daily_customers(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct customers per day: HyperLogLog++ estimate, exact for small days.
-
-    Large days use the sketch (relative standard deviation ``rsd``); days the
-    sketch puts at or below the threshold are recounted exactly from their
-    (day, customer) pairs, which are few by construction.
+    A sketch is exact until it holds 2 ** ``log2_entries`` customers; beyond
+    that its relative standard error is about 1 / sqrt(2 ** log2_entries).
     """
-    base = purchases.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
-    est = base.groupBy("order_date").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("approx"),
+    known = purchases.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
+    return known.groupBy("order_date").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", log2_entries)).cast("bigint").alias("customers"),
         F.count(F.lit(1)).alias("lines"),
     )
-    small = est.where(F.col("approx") <= EXACT_CUSTOMER_THRESHOLD).select("order_date")
-    exact = (
-        base.join(small, "order_date", "left_semi")
-        .groupBy("order_date")
-        .agg(F.count_distinct("customer_id").alias("exact"))
-    )
-    return est.join(exact, "order_date", "left").select(
-        "order_date",
-        F.coalesce(F.col("exact"), F.col("approx")).cast("bigint").alias("customers"),
-        "lines",
-    )
 
 
 # ---------------------------------------------------------------------------

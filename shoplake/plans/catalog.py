@@ -130,3 +130,8 @@ def category_upsert(spark, data_dir, out_dir: str | None = None, run_at=None):
     )
     table.write.mode("overwrite").parquet(f"{out_dir}/categories")
     return read_parquet(spark, f"{out_dir}/categories", SCHEMAS["categories"])
+
+
+def catalog_price_drift(spark, data_dir):
+    """How each product's purchase price moved from year to year."""
+    return catalog.price_drift(read_purchases(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import lake, orders, quality
 from shoplake.session import cut_lineage, run_dir
-from shoplake.sources.sinks import in_partitions, read_if_exists, read_parquet, write_partitioned
+from shoplake.sources.sinks import read_if_exists, read_parquet, write_partitioned
 from shoplake.sources.tables import ddl_columns, ddl_of, read_purchases, read_table
 
 # The sync run the lake reports describe: a first run into an empty lake.
@@ -25,12 +25,14 @@ LAKE_TABLE_SCHEMA = ddl_of(LAKE_TABLE_COLUMNS)
 
 
 def read_checkpoint(spark: SparkSession, path: str) -> int:
-    """The saved mark; 0 only when no checkpoint has been written yet."""
+    """The highest mark saved by any run; 0 only when no checkpoint has been written yet."""
     saved = read_if_exists(spark, path, CHECKPOINT_SCHEMA)
     if saved is None:
         return 0
     mark = saved.agg(F.max("last_order_id")).first()[0]
-    return int(mark) if mark is not None else 0
+    if mark is None:
+        raise ValueError(f"the checkpoint at {path} exists but holds no mark")
+    return int(mark)
 
 
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame | None:
@@ -63,17 +65,17 @@ def sync_orders(spark: SparkSession, shop_orders: DataFrame, order_items: DataFr
     lines = cut_lineage(lines)
     existing = read_lake(spark, lake_path)
     if existing is not None:
-        # A line's folder follows from its order's creation time, so only the
-        # folders the new lines fall into can already hold them.
-        months = [tuple(r) for r in lines.select(*lake.LAKE_PARTITIONS).distinct().collect()]
-        seen = in_partitions(existing, lake.LAKE_PARTITIONS, months).select("order_item_id")
+        # A line may stand in any folder, since its order's creation time can be
+        # filled in later. The range of ids lets the scan skip files.
+        ends = lines.agg(F.min("order_item_id"), F.max("order_item_id")).first()
+        seen = existing.where(F.col("order_item_id").between(*ends)).select("order_item_id")
         lines = cut_lineage(lines.join(seen, "order_item_id", "left_anti"))
     n_lines = lines.count()
     write_partitioned(lines, lake_path, lake.LAKE_PARTITIONS, mode="append")
     new_mark = max(mark, int(summary["max_id"]))
     spark.createDataFrame(
         [(new_mark, summary["max_ts"], run_ts)], CHECKPOINT_SCHEMA
-    ).write.mode("overwrite").parquet(checkpoint_path)
+    ).write.mode("append").parquet(checkpoint_path)
     return {"orders": summary["n"], "lines": n_lines, "mark": new_mark}
 
 
@@ -194,3 +196,8 @@ def duplicate_keys(spark, data_dir):
     return quality.duplicate_keys(read_table(spark, data_dir, "products"),
                                   read_table(spark, data_dir, "shop_orders"),
                                   read_table(spark, data_dir, "users"))
+
+
+def order_status_daily(spark, data_dir):
+    """Orders and revenue per day and status, for the operations dashboard."""
+    return orders.status_by_day(read_table(spark, data_dir, "shop_orders"))

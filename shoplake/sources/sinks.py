@@ -12,9 +12,10 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
     """Write Parquet partitioned by folders.
 
     Rows are first clustered on the partition columns so that each folder
-    gets its files from few tasks instead of one small file per task.
+    gets its files from few tasks instead of one small file per task. A folder
+    with many rows is split over several tasks and files.
     """
-    (df.repartition(*partition_by)
+    (df.hint("rebalance", *partition_by)
        .write.mode(mode)
        .partitionBy(*partition_by)
        .parquet(path))

@@ -43,7 +43,7 @@ def _batch_path(base: str, batch_id: int) -> str:
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (df.repartition(*partition_by).write.mode("overwrite")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
@@ -59,7 +59,7 @@ def _months_filter(df: DataFrame, months: list[tuple]) -> DataFrame:
 def latency_per_minute_stream(log: DataFrame) -> DataFrame:
     """Per (minute, label): samples, mean and max latency, errors. No watermark:
     no row is ever dropped for arriving late; state holds one row per minute and label."""
-    return log.groupBy(F.date_trunc("minute", F.col("ts")).alias("window_start"), "label").agg(
+    return log.groupBy(F.window("ts", "1 minute")["start"].alias("window_start"), "label").agg(
         F.count(F.lit(1)).alias("samples"),
         F.avg(F.col("elapsed_ms").cast("double")).alias("mean_elapsed"),
         F.count_if(~F.col("success")).alias("errors"),
