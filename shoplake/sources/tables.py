@@ -121,25 +121,45 @@ def ddl_of(columns: list[tuple[str, str]]) -> str:
     return ", ".join(f"{n} {t}" for n, t in columns)
 
 
+# Header names of the purchase export and the columns they fill.
+PURCHASE_HEADERS = {
+    "Order Date": "order_date",
+    "Purchase Price Per Unit": "unit_price",
+    "Quantity": "quantity",
+    "Shipping Address State": "state",
+    "Title": "title",
+    "ASIN": "asin",
+    "ASIN/ISBN": "asin",
+    "Category": "category",
+    "Survey ResponseID": "customer_id",
+}
+
+
 def read_purchases_csv(spark: SparkSession, path: str, mode: str = "PERMISSIVE",
                        date_format: str = "yyyy-MM-dd") -> DataFrame:
-    """Read the purchase-history CSV export (header row, eight columns by position).
+    """Read the purchase-history CSV export, finding columns by header name.
 
-    The export's header names ("Order Date", "Purchase Price Per Unit", ...)
-    are replaced by the typed purchase schema, applied by position. A field
-    holding a doubled quote and a comma stays one field (``escape='"'``).
-    ``mode="FAILFAST"`` makes one unparseable value fail the whole read, as a
-    typed staging load must; the default turns such values into nulls.
+    Columns may stand in any order, the same in all files, and further ones
+    are ignored; a missing one raises ValueError. A field holding a doubled
+    quote and a comma stays one field (``escape='"'``). ``mode="FAILFAST"``
+    makes one unparseable value fail the whole read, as a typed staging load
+    must; the default turns such values into nulls.
     """
-    return (
-        spark.read.schema(SCHEMAS["purchases"])
-        .option("header", True)
+    reader = spark.read.option("header", True).option("escape", '"')
+    headers = reader.csv(path).columns
+    kinds = {f.name: f.dataType for f in SCHEMAS["purchases"]}
+    found = [PURCHASE_HEADERS.get(h.strip(), f"_other_{i}") for i, h in enumerate(headers)]
+    if missing := [name for name in kinds if name not in found]:
+        raise ValueError(f"the export at {path} lacks {', '.join(missing)}")
+    schema = T.StructType([T.StructField(name, kinds.get(name, T.StringType())) for name in found])
+    rows = (
+        reader.schema(schema)
         .option("enforceSchema", True)
-        .option("escape", '"')
         .option("mode", mode)
         .option("dateFormat", date_format)
         .csv(path)
     )
+    return rows.select(*kinds)
 
 
 def read_order_table(spark: SparkSession, url: str, table: str, properties: dict,

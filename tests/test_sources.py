@@ -37,3 +37,16 @@ def test_failfast_csv_rejects_bad_value(spark, scratch):
         f.write(CSV + "not-a-date,1.00,1,CA,T,K9,HOME,u9\n")
     with pytest.raises((PySparkException, Py4JJavaError)):
         load_staging(read_purchases_csv(spark, path, mode="FAILFAST"), f"{scratch}/staging")
+
+
+def test_csv_columns_are_found_by_header(spark, scratch):
+    path = f"{scratch}/reordered.csv"
+    with open(path, "w") as f:
+        f.write("Title,Note,Survey ResponseID,ASIN,Quantity,Order Date,Category,Shipping Address State,Purchase Price Per Unit\n"
+                "Kettle,x,u1,K1,2,2021-11-22,HOME,CA,12.00\n")
+    row = read_purchases_csv(spark, path).first()
+    assert (row.title, row.customer_id, row.unit_price, row.state) == ("Kettle", "u1", D("12.00"), "CA")
+    with open(f"{scratch}/short.csv", "w") as f:
+        f.write("Title,ASIN\nKettle,K1\n")
+    with pytest.raises(ValueError, match="order_date"):
+        read_purchases_csv(spark, f"{scratch}/short.csv")
