@@ -124,14 +124,14 @@ def run_daily_sales(spark: SparkSession, source: str, work_dir: str,
         )
         partial.write.mode("overwrite").partitionBy("year", "month").parquet(
             _batch_path(partials_path, batch_id))
-        (lines.where(F.col("customer_id").isNotNull()).select(*DAY_KEYS, "customer_id").distinct()
-         .write.mode("overwrite").partitionBy("year", "month")
-         .parquet(_batch_path(pairs_path, batch_id)))
+        pairs = lines.where(F.col("customer_id").isNotNull()).select(*DAY_KEYS, "customer_id").distinct()
+        pairs.write.mode("overwrite").partitionBy("year", "month").parquet(_batch_path(pairs_path, batch_id))
         months = [tuple(r) for r in partial.select("year", "month").distinct().collect()]
         if not months:
             return
-        p = _months_filter(read_parquet(spark, partials_path), months)
-        c = _months_filter(read_parquet(spark, pairs_path), months)
+        # The schemas are given, since no batch may have had a customer yet.
+        p = _months_filter(read_parquet(spark, partials_path, partial.schema), months)
+        c = _months_filter(read_parquet(spark, pairs_path, pairs.schema), months)
         _dynamic_overwrite(_daily_from_parts(p, c), mart, ["year", "month"])
 
     stream = read_stream(spark, source, "purchases", max_files_per_trigger)

@@ -67,3 +67,10 @@ def test_latency_per_minute_restart(spark, small_dir, scratch):
     log = read_table(spark, small_dir, "request_log")
     want = jobs.latency_per_minute_stream(log)
     assert _rows(got) == _rows(want.select(*got.columns))
+
+
+def test_daily_sales_starts_without_customers(spark, small_dir, scratch):
+    anonymous = read_table(spark, small_dir, "purchases").withColumn("customer_id", F.lit(None).cast("string"))
+    anonymous.write.parquet(f"{scratch}/in")
+    rows = jobs.run_daily_sales(spark, f"{scratch}/in", f"{scratch}/work").collect()
+    assert rows and all(r.unique_customers == 0 for r in rows)
