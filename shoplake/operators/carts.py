@@ -27,26 +27,47 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
+def _from_earlier_days(marked: DataFrame, value: str) -> DataFrame:
+    """Per (user, day): the greatest non-null ``value`` of the user's earlier days.
+
+    The window sees one row per user and day, however many commands the day held.
+    """
+    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return marked.groupBy("user_id", "day").agg(F.max(value).alias("_top")).select(
+        "user_id", "day", F.max("_top").over(earlier).alias(f"{value}_before"))
+
+
 def segments(events: DataFrame, ttl_hours: int = rules.TTL_HOURS) -> DataFrame:
-    """Fold each empty-start segment: one row per (user_id, seg) with its end state."""
-    w = Window.partitionBy("user_id").orderBy("ts", "event_id")
-    gap = F.timestamp_add("HOUR", F.lit(ttl_hours), F.lag("ts").over(w))
+    """Fold each empty-start segment: one row per (user_id, seg) with its end state.
+
+    ``seg`` is the (ts, event_id) of the segment's first command. Commands are
+    ordered within a user's day, and what a day needs from earlier ones comes from
+    one row per day, so a busy user's commands spread over many tasks.
+    """
+    here = Window.partitionBy("user_id", "day").orderBy("ts", "event_id")
+    marked = (
+        events.withColumn("day", F.to_date("ts")).repartition("user_id", "day")
+        .withColumn("sent", F.struct("ts", "event_id", "action"))
+    )
+    marked = marked.join(_from_earlier_days(marked, "sent"), ["user_id", "day"])
+    prev = F.coalesce(F.lag("sent").over(here), F.col("sent_before"))
+    marked = marked.withColumn("prev", prev)
     starts = (
-        F.lag("ts").over(w).isNull()
-        | (F.col("ts") >= gap)
-        | F.coalesce(F.lag("action").over(w) == "clear", F.lit(False))
+        F.col("prev").isNull()
+        | (F.col("ts") >= F.timestamp_add("HOUR", F.lit(ttl_hours), F.col("prev.ts")))
+        | (F.col("prev.action") == "clear")
     )
-    marked = events.withColumn("_start", F.when(starts, 1).otherwise(0))
-    marked = marked.withColumn(
-        "seg", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).withColumn("segs", F.sum("_start").over(Window.partitionBy("user_id")))
+    marked = marked.withColumn("start", F.when(starts, F.struct("ts", "event_id")))
+    marked = marked.join(_from_earlier_days(marked, "start"), ["user_id", "day"]).withColumn(
+        "seg", F.coalesce(F.max("start").over(here), F.col("start_before")))
     cmds = F.array_sort(F.collect_list(F.struct(*EVENT_FIELDS)))
     folded = marked.groupBy("user_id", "seg").agg(
-        F.max("segs").alias("segs"),
         F.aggregate(cmds, rules.initial_state(), lambda acc, e: rules.fold_step(acc, e, ttl_hours))
         .alias("state"),
     )
-    return folded.withColumn("is_last", F.col("seg") == F.col("segs"))
+    last = marked.groupBy("user_id").agg(F.max("start").alias("last_seg"))
+    return folded.join(last, "user_id").select(
+        "user_id", "seg", "state", (F.col("seg") == F.col("last_seg")).alias("is_last"))
 
 
 def _expired_at_end(state: Column, is_last: Column, until: Column, ttl_hours: int) -> Column:

@@ -1,12 +1,20 @@
-"""Streaming jobs: latency per minute, daily sales, checkout-to-lake and live carts."""
+"""Streaming jobs: latency per minute, daily sales, checkout-to-lake and live carts.
+
+Each job logs what a batch changed under the partitions it concerns and then
+rebuilds only those partitions of its table from their log. A replayed batch writes
+the same log folders again, so nothing counts twice across restarts. Jobs with large
+state run best with the RocksDB state store.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions import carts as rules
 from shoplake.operators import carts, checkout, enrich
 from shoplake.sources.sinks import in_partitions, read_if_exists, read_parquet
 from shoplake.sources.tables import SCHEMAS
@@ -38,22 +46,32 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return q
 
 
-def _batch_path(base: str, batch_id: int) -> str:
-    return f"{base}/batch_id={batch_id}"
-
-
 def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (df.hint("rebalance", *partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
 
-def _months_filter(df: DataFrame, months: list[tuple]) -> DataFrame:
-    return in_partitions(df, ["year", "month"], months)
+def _log_batch(changes: DataFrame, path: str, keys: list[str], batch: str) -> DataFrame:
+    """Log a batch's changes by partition; return the log of the partitions they touch.
+
+    Only the folders of those partitions are listed and read.
+    """
+    logged = changes.withColumn("batch", F.lit(batch))
+    _dynamic_overwrite(logged, path, [*keys, "batch"])
+    folders = [
+        "/".join([path, *(f"{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}"
+                          for k, v in row.asDict().items())])
+        for row in changes.select(*keys).distinct().collect()
+    ]
+    spark = changes.sparkSession
+    if not folders:
+        return spark.createDataFrame([], logged.schema)
+    return spark.read.schema(logged.schema).option("basePath", path).parquet(*folders)
 
 
 # ---------------------------------------------------------------------------
-# Latency per minute: a stateful streaming aggregation in complete mode.
+# Latency per minute: a stateful aggregation that reports changed minutes.
 
 
 def latency_per_minute_stream(log: DataFrame) -> DataFrame:
@@ -70,164 +88,188 @@ def latency_per_minute_stream(log: DataFrame) -> DataFrame:
 def run_latency_per_minute(spark: SparkSession, source: str, work_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     sink = f"{work_dir}/latency_per_minute"
+    columns = ["window_start", "label", "samples", "mean_elapsed", "errors", "max_elapsed"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        changes = batch.withColumn("day", F.to_date("window_start")).persist()
+        log = _log_batch(changes, f"{work_dir}/changes", ["day"], f"{batch_id}")
+        # A minute's samples only ever grow, so the row with most of them is the latest.
+        newest = log.groupBy("day", "window_start", "label").agg(
+            F.max_by(F.struct(*columns[2:]), "samples").alias("x"))
+        _dynamic_overwrite(newest.select("day", "window_start", "label", "x.*"), sink, ["day"])
+        changes.unpersist()
 
     stream = latency_per_minute_stream(read_stream(spark, source, "request_log", max_files_per_trigger))
-    _run(stream.writeStream.outputMode("complete").foreachBatch(write), f"{work_dir}/_checkpoint")
-    return read_parquet(spark, sink).select(
-        F.col("window_start").cast("timestamp_ntz").alias("window_start"), "label", "samples",
-        "mean_elapsed", "errors", "max_elapsed",
-    )
+    _run(stream.writeStream.outputMode("update").foreachBatch(write), f"{work_dir}/_checkpoint")
+    found = read_if_exists(spark, sink, "window_start timestamp_ntz, label string, samples bigint, "
+                                        "mean_elapsed double, errors bigint, max_elapsed bigint, day date")
+    if found is None:
+        found = latency_per_minute_stream(spark.createDataFrame([], SCHEMAS["request_log"]))
+    return found.select(*columns)
 
 
 # ---------------------------------------------------------------------------
-# Daily sales: additive partials plus distinct (day, customer) pairs per batch;
-# each batch rebuilds only the months it touched.
+# Daily sales: one stream adds up lines, another counts each day's new customers.
 
 DAY_KEYS = ["year", "month", "day", "is_black_friday_week"]
 
 
-def _daily_from_parts(partials: DataFrame, pairs: DataFrame) -> DataFrame:
-    sums = partials.groupBy(*DAY_KEYS).agg(
+DAY_FIGURES = {"lines": "bigint", "qty": "decimal(38,2)", "rev": "decimal(38,4)", "rev_n": "bigint",
+               "customers": "bigint"}
+
+
+def _daily_from_parts(parts: DataFrame) -> DataFrame:
+    revenue = F.sum("rev").cast("decimal(38,4)")
+    return parts.groupBy(*DAY_KEYS).agg(
         F.sum("lines").alias("order_count"),
         F.sum("qty").cast("decimal(38,2)").alias("total_quantity"),
-        F.sum("rev").cast("decimal(38,4)").alias("total_revenue"),
-        F.sum("rev_n").alias("_rev_n"),
-    )
-    customers = pairs.select(*DAY_KEYS, "customer_id").distinct().groupBy(*DAY_KEYS).agg(
-        F.count(F.lit(1)).alias("unique_customers"))
-    keys = [F.col(f"s.{k}").eqNullSafe(F.col(f"c.{k}")) for k in DAY_KEYS]
-    cond = keys[0]
-    for k in keys[1:]:
-        cond = cond & k
-    joined = sums.alias("s").join(customers.alias("c"), cond, "left")
-    return joined.select(
-        *[F.col(f"s.{k}").alias(k) for k in DAY_KEYS],
-        F.col("order_count").cast("bigint").alias("order_count"), "total_quantity", "total_revenue",
-        F.try_divide(F.col("total_revenue").cast("double"), F.col("_rev_n")).alias("avg_order_value"),
-        F.coalesce(F.col("unique_customers"), F.lit(0).cast("bigint")).alias("unique_customers"),
+        revenue.alias("total_revenue"),
+        F.try_divide(revenue.cast("double"), F.sum("rev_n")).alias("avg_order_value"),
+        F.sum("customers").alias("unique_customers"),
     )
 
 
 def run_daily_sales(spark: SparkSession, source: str, work_dir: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    partials_path, pairs_path = f"{work_dir}/partials", f"{work_dir}/pairs"
+    """Keep the daily mart current; each batch rebuilds the months it touched.
+
+    Both streams log a few figures per day and batch, never lines or customers.
+    Which customers a day has seen already is the state of the second stream.
+    """
     mart = f"{work_dir}/daily_sales"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        lines = enrich.enrich_purchases(batch)
-        partial = lines.groupBy(*DAY_KEYS).agg(
+    def add(figures: DataFrame, batch: str) -> None:
+        given = [F.col(n) if n in figures.columns else F.lit(None).alias(n) for n in DAY_FIGURES]
+        parts = figures.select(*DAY_KEYS, *[c.cast(t).alias(n) for c, (n, t) in zip(given, DAY_FIGURES.items())])
+        parts = parts.fillna(0, ["lines", "rev_n", "customers"]).persist()
+        log = _log_batch(parts, f"{work_dir}/parts", ["year", "month"], batch)
+        _dynamic_overwrite(_daily_from_parts(log), mart, ["year", "month"])
+        parts.unpersist()
+
+    def add_lines(batch: DataFrame, batch_id: int) -> None:
+        add(enrich.enrich_purchases(batch).groupBy(*DAY_KEYS).agg(
             F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("qty"),
-            F.sum("revenue").alias("rev"), F.count("revenue").alias("rev_n"),
-        )
-        partial.write.mode("overwrite").partitionBy("year", "month").parquet(
-            _batch_path(partials_path, batch_id))
-        pairs = lines.where(F.col("customer_id").isNotNull()).select(*DAY_KEYS, "customer_id").distinct()
-        pairs.write.mode("overwrite").partitionBy("year", "month").parquet(_batch_path(pairs_path, batch_id))
-        months = [tuple(r) for r in partial.select("year", "month").distinct().collect()]
-        if not months:
-            return
-        # The schemas are given, since no batch may have had a customer yet.
-        p = _months_filter(read_parquet(spark, partials_path, partial.schema), months)
-        c = _months_filter(read_parquet(spark, pairs_path, pairs.schema), months)
-        _dynamic_overwrite(_daily_from_parts(p, c), mart, ["year", "month"])
-
-    stream = read_stream(spark, source, "purchases", max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(write), f"{work_dir}/_checkpoint")
-    found = read_if_exists(spark, mart)
+            F.sum("revenue").alias("rev"), F.count("revenue").alias("rev_n")), f"lines-{batch_id}")
+
+    def add_customers(batch: DataFrame, batch_id: int) -> None:
+        add(batch.groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("customers")), f"customers-{batch_id}")
+
+    def purchases() -> DataFrame:
+        return read_stream(spark, source, "purchases", max_files_per_trigger)
+
+    _run(purchases().writeStream.foreachBatch(add_lines), f"{work_dir}/_checkpoint")
+    new_customers = (enrich.enrich_purchases(purchases()).where(F.col("customer_id").isNotNull())
+                     .select(*DAY_KEYS, "customer_id").dropDuplicates())
+    _run(new_customers.writeStream.foreachBatch(add_customers), f"{work_dir}/_checkpoint_customers")
+    schema = ("day int, is_black_friday_week int, order_count bigint, total_quantity decimal(38,2), "
+              "total_revenue decimal(38,4), avg_order_value double, unique_customers bigint, "
+              "year int, month int")
+    found = read_if_exists(spark, mart, schema)
     if found is None:
-        return _daily_from_parts(
-            spark.createDataFrame([], "year int, month int, day int, is_black_friday_week int, "
-                                      "lines bigint, qty decimal(20,2), rev decimal(31,4), rev_n bigint"),
-            spark.createDataFrame([], "year int, month int, day int, is_black_friday_week int, "
-                                      "customer_id string"))
-    return found.select(
-        F.col("year").cast("int"), F.col("month").cast("int"), "day", "is_black_friday_week",
-        "order_count", "total_quantity", "total_revenue", "avg_order_value", "unique_customers",
-    )
+        found = spark.createDataFrame([], schema)
+    return found.select(*DAY_KEYS, "order_count", "total_quantity", "total_revenue", "avg_order_value",
+                        "unique_customers")
 
 
 # ---------------------------------------------------------------------------
 # Checkout requests -> lake lines, exactly once per request.
 
+MONTH = ["year", "month"]
+
 
 def run_order_requests(spark: SparkSession, source: str, work_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stage every received copy; rebuild the lake months the batch's requests touch.
+    """Keep the lines of accepted requests in the lake; rebuild the months a batch touches.
 
-    A request is timed by its earliest copy, which may arrive in a later
-    batch than another copy. Each batch therefore recomputes, from all staged
-    copies, the requests having a copy in the months its own requests touch,
-    and overwrites those lake months. Replaying a batch rewrites the same
-    rows, so each request_id appears once however batches split or repeat.
+    The stream's state holds each request's earliest copy and the months its copies
+    fell in. A changed request is logged under all these months, so a month's log
+    always knows whether an earlier copy has moved the request to another month.
     """
-    staged_path, lake_path = f"{work_dir}/requests", f"{work_dir}/lake"
+    lake_path = f"{work_dir}/lake"
+    copies = read_stream(spark, source, "order_requests", max_files_per_trigger)
+    requests = copies.groupBy("request_id").agg(
+        F.min_by("user_id", "ts").alias("user_id"), F.min_by("body", "ts").alias("body"),
+        F.min("ts").alias("earliest"),
+        F.collect_set(F.struct(F.year("ts").alias("year"), F.month("ts").alias("month"))).alias("months"),
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("year", F.year("ts")).withColumn("month", F.month("ts"))
-         .write.mode("overwrite").partitionBy("year", "month")
-         .parquet(_batch_path(staged_path, batch_id)))
-        staged = read_parquet(spark, staged_path)
-        ids = batch.select("request_id").distinct()
-        copies = staged.join(ids, "request_id", "left_semi")
-        months = [tuple(r) for r in copies.select("year", "month").distinct().collect()]
-        if not months:
-            return
-        in_months = _months_filter(staged, months).select("request_id").distinct()
-        related = staged.join(in_months, "request_id", "left_semi").select(
-            "request_id", "user_id", "ts", "body")
-        lines = checkout.stream_lines(checkout.parsed_requests(checkout.distinct_requests(related)))
-        lines = _months_filter(lines, months)
-        _dynamic_overwrite(lines, lake_path, ["year", "month"])
-
-    stream = read_stream(spark, source, "order_requests", max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(write), f"{work_dir}/_checkpoint")
-    cols = ["request_id", "line_no", "user_id", "order_ts", "year", "month", "asin",
-            "product_title", "quantity", "unit_price", "revenue", "data_source"]
-    found = read_if_exists(spark, lake_path)
-    if found is None:
-        return spark.createDataFrame([], checkout.STREAM_LINE_SCHEMA)
-    return found.select(*[F.col(c).cast("int") if c in ("year", "month") else F.col(c) for c in cols])
+        changes = batch.select("request_id", "user_id", F.col("earliest").alias("ts"), "body",
+                               F.size("months").alias("n_months"), F.inline("months")).persist()
+        log = _log_batch(changes, f"{work_dir}/requests", MONTH, f"{batch_id}")
+        touched = {tuple(r) for r in changes.select(*MONTH).distinct().collect()}
+        lines = checkout.stream_lines(checkout.parsed_requests(checkout.distinct_requests(log)))
+        lines = in_partitions(lines, MONTH, sorted(touched))
+        _dynamic_overwrite(lines, lake_path, MONTH)
+        if not changes.where("n_months > 1").isEmpty():
+            # A request that moved may have left its old month without any line.
+            filled = {tuple(r) for r in lines.select(*MONTH).distinct().collect()}
+            for year, month in touched - filled:
+                lines.limit(0).drop(*MONTH).write.mode("overwrite").parquet(
+                    f"{lake_path}/year={year}/month={month}")
+        changes.unpersist()
+
+    _run(requests.writeStream.outputMode("update").foreachBatch(write), f"{work_dir}/_checkpoint")
+    empty = spark.createDataFrame([], checkout.STREAM_LINE_SCHEMA)
+    found = read_if_exists(spark, lake_path, empty.schema)
+    return empty if found is None else found.select(*empty.columns)
 
 
 # ---------------------------------------------------------------------------
-# Live carts: stage commands; refold only the users a batch touches.
+# Live carts: log commands by user group; replay only the users a batch touches.
+
+USER_GROUPS = 64
 
 
 def run_cart_state(spark: SparkSession, source: str, work_dir: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep each user's last emitted cart.
+    """Emit each changed and each expired cart with every batch; return the last of each user.
 
-    Every batch stages its commands, refolds the users it touched from all
-    their staged commands (commands may arrive late and out of order), and
-    writes a new per-user state snapshot keyed by the batch id. The emitted
-    carts are that state with expiry applied at the newest command time seen.
+    A batch replays the users it holds commands of from all their logged commands,
+    since commands may arrive late and out of order. Other users' carts are emitted
+    once more, empty, when the newest command time seen passes their expiry.
+    ``emitted`` under the work folder holds the carts of every batch.
     """
-    staged_path, state_path = f"{work_dir}/events", f"{work_dir}/state"
+    emitted_path, times_path = f"{work_dir}/emitted", f"{work_dir}/times"
+    ttl = dt.timedelta(hours=rules.TTL_HOURS)
+    cart_schema = spark.createDataFrame([], carts.CART_SCHEMA).schema
+
+    def expired(before: dt.datetime, until: dt.datetime, batch_id: int) -> DataFrame:
+        """Users whose last emitted cart expired after ``before`` and by ``until``."""
+        log = read_parquet(spark, emitted_path, f"{carts.CART_SCHEMA}, batch_id bigint")
+        log = log.where(F.col("batch_id") < batch_id)
+        end = F.lit(until - ttl).cast("timestamp_ntz")
+        due = log.where((F.col("updatedAt") > F.lit(before - ttl).cast("timestamp_ntz"))
+                        & (F.col("updatedAt") <= end))
+        first = due.agg(F.min("batch_id")).first()[0]
+        last = log.where(F.col("batch_id") >= F.lit(first)).groupBy("user_id").agg(
+            F.max_by("updatedAt", "batch_id").alias("updated"))
+        return last.where(F.col("updated") <= end).select("user_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(staged_path, batch_id))
-        staged = read_parquet(spark, staged_path).drop("batch_id")
-        users = batch.select("user_id").distinct()
-        mine = carts.distinct_events(staged.join(users, "user_id", "left_semi"))
-        fresh = carts.user_last_state(carts.segments(mine))
-        previous = read_if_exists(spark, state_path)
-        if previous is not None:
-            previous = previous.where(F.col("batch_id") < batch_id)
-            last = previous.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                old = previous.where(F.col("batch_id") == last).drop("batch_id")
-                fresh = old.join(users, "user_id", "left_anti").unionByName(fresh)
-        fresh.write.mode("overwrite").parquet(_batch_path(state_path, batch_id))
+        until = batch.agg(F.max("ts")).first()[0]
+        before = read_parquet(spark, f"{times_path}/{batch_id - 1}").first()[0] if batch_id else None
+        until = max(t for t in (until, before) if t is not None)
+        spark.createDataFrame([(until,)], "until timestamp_ntz").write.mode("overwrite").parquet(
+            f"{times_path}/{batch_id}")
+        changes = batch.where(F.col("action") != "get").withColumn(
+            "user_group", F.pmod(F.hash("user_id"), F.lit(USER_GROUPS)))
+        log = _log_batch(changes, f"{work_dir}/commands", ["user_group"], f"{batch_id}")
+        users = changes.select("user_id").distinct()
+        mine = carts.distinct_events(log.join(users, "user_id", "left_semi"))
+        out = carts.last_emitted(carts.segments(mine), F.lit(until).cast("timestamp_ntz"))
+        if before is not None:
+            gone = expired(before, until, batch_id).join(users, "user_id", "left_anti")
+            out = out.unionByName(gone.select(
+                "user_id", rules.empty_items().alias("items"), F.lit(0).cast("bigint").alias("totalItems"),
+                F.lit(0).cast("decimal(38,2)").alias("totalPrice"),
+                F.lit(None).cast("timestamp_ntz").alias("updatedAt")))
+        out.write.mode("overwrite").parquet(f"{emitted_path}/batch_id={batch_id}")
 
     stream = read_stream(spark, source, "cart_events", max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(write), f"{work_dir}/_checkpoint")
-    state = read_if_exists(spark, state_path)
-    if state is None:
-        return spark.createDataFrame([], carts.CART_SCHEMA)
-    last = state.agg(F.max("batch_id")).first()[0]
-    snapshot = state.where(F.col("batch_id") == last).drop("batch_id")
-    until = read_parquet(spark, staged_path).agg(F.max("ts")).first()[0]
-    return carts.emitted_carts(snapshot, F.lit(until).cast("timestamp_ntz"))
+    found = read_if_exists(spark, emitted_path, f"{carts.CART_SCHEMA}, batch_id bigint")
+    if found is None:
+        return spark.createDataFrame([], cart_schema)
+    return found.groupBy("user_id").agg(
+        F.max_by(F.struct(*cart_schema.names[1:]), "batch_id").alias("x")).select("user_id", "x.*")

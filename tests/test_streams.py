@@ -1,13 +1,15 @@
 """Streams equal their batch results across batch splits and restarts."""
 
+import datetime as dt
 import os
+from decimal import Decimal as D
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shoplake.operators import carts, checkout, enrich, marts
 from shoplake.streaming import jobs
-from shoplake.sources.tables import read_table, table_path
+from shoplake.sources.tables import SCHEMAS, read_table, table_path
 
 
 def _split(src: str, dst: str, parts: int, start: int, stop: int) -> None:
@@ -74,3 +76,28 @@ def test_daily_sales_starts_without_customers(spark, small_dir, scratch):
     anonymous.write.parquet(f"{scratch}/in")
     rows = jobs.run_daily_sales(spark, f"{scratch}/in", f"{scratch}/work").collect()
     assert rows and all(r.unique_customers == 0 for r in rows)
+
+
+def _request(request_id, ts):
+    """A valid checkout request, made up for the tests."""
+    body = '{"total_amount": 2.2, "items": [{"asin": "A1", "price": 2, "quantity": 1}]}'
+    return (request_id, 7, ts, body)
+
+
+def test_late_earliest_copy_moves_the_request(spark, scratch):
+    src, work = f"{scratch}/src", f"{scratch}/work"
+    for ts in (dt.datetime(2024, 2, 1, 0, 1), dt.datetime(2024, 1, 31, 23, 59)):
+        spark.createDataFrame([_request("r1", ts)], SCHEMAS["order_requests"]).write.mode("append").parquet(src)
+        rows = jobs.run_order_requests(spark, src, work).collect()
+        assert [(r.request_id, r.order_ts, r.month) for r in rows] == [("r1", ts, ts.month)]
+
+
+def test_carts_are_emitted_when_they_change_and_expire(spark, scratch):
+    src, work = f"{scratch}/src", f"{scratch}/work"
+    start = dt.datetime(2024, 1, 1)
+    for n, (user, hour) in enumerate([(1, 0), (2, 5), (3, 25)]):
+        event = (n, start + dt.timedelta(hours=hour), user, "add", "A1", "Lamp", D("2.00"), None, 1)
+        spark.createDataFrame([event], SCHEMAS["cart_events"]).write.mode("append").parquet(src)
+        jobs.run_cart_state(spark, src, work)
+    emitted = spark.read.parquet(f"{work}/emitted").select("batch_id", "user_id", "totalItems").collect()
+    assert sorted(tuple(r) for r in emitted) == [(0, 1, 1), (1, 2, 1), (2, 1, 0), (2, 3, 1)]
