@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import carts as rules
+from shoplake.session import cut_lineage
 
 EVENT_FIELDS = ["ts", "event_id", "action", "asin", "title", "price", "image", "quantity"]
 CART_COLUMNS = ["user_id", "items", "totalItems", "totalPrice", "updatedAt"]
@@ -45,10 +46,7 @@ def segments(events: DataFrame, ttl_hours: int = rules.TTL_HOURS) -> DataFrame:
     one row per day, so a busy user's commands spread over many tasks.
     """
     here = Window.partitionBy("user_id", "day").orderBy("ts", "event_id")
-    marked = (
-        events.withColumn("day", F.to_date("ts")).repartition("user_id", "day")
-        .withColumn("sent", F.struct("ts", "event_id", "action"))
-    )
+    marked = events.withColumn("day", F.to_date("ts")).withColumn("sent", F.struct("ts", "event_id", "action"))
     marked = marked.join(_from_earlier_days(marked, "sent"), ["user_id", "day"])
     prev = F.coalesce(F.lag("sent").over(here), F.col("sent_before"))
     marked = marked.withColumn("prev", prev)
@@ -57,7 +55,10 @@ def segments(events: DataFrame, ttl_hours: int = rules.TTL_HOURS) -> DataFrame:
         | (F.col("ts") >= F.timestamp_add("HOUR", F.lit(ttl_hours), F.col("prev.ts")))
         | (F.col("prev.action") == "clear")
     )
-    marked = marked.withColumn("start", F.when(starts, F.struct("ts", "event_id")))
+    # Three passes over the marked commands follow.
+    marked = cut_lineage(marked.select(
+        "user_id", "day", *EVENT_FIELDS, F.when(starts, F.struct("ts", "event_id")).alias("start")))
+    last = marked.groupBy("user_id").agg(F.max("start").alias("last_seg"))
     marked = marked.join(_from_earlier_days(marked, "start"), ["user_id", "day"]).withColumn(
         "seg", F.coalesce(F.max("start").over(here), F.col("start_before")))
     cmds = F.array_sort(F.collect_list(F.struct(*EVENT_FIELDS)))
@@ -65,7 +66,6 @@ def segments(events: DataFrame, ttl_hours: int = rules.TTL_HOURS) -> DataFrame:
         F.aggregate(cmds, rules.initial_state(), lambda acc, e: rules.fold_step(acc, e, ttl_hours))
         .alias("state"),
     )
-    last = marked.groupBy("user_id").agg(F.max("start").alias("last_seg"))
     return folded.join(last, "user_id").select(
         "user_id", "seg", "state", (F.col("seg") == F.col("last_seg")).alias("is_last"))
 

@@ -110,24 +110,23 @@ HISTORICAL_SOURCE = "HISTORICAL_CSV"
 CURRENT_SOURCE = "CURRENT_OLTP"
 
 
+# Spark SQL over two tables, so that a stored view can hold it as well.
+ALL_ORDERS = f"""
+SELECT CAST(order_date AS TIMESTAMP_NTZ) AS order_ts, unit_price, CAST(quantity AS DECIMAL(10,2)) AS quantity,
+       state, category, asin, customer_id, year(order_date) AS year, month(order_date) AS month,
+       day(order_date) AS day, CAST(unit_price * quantity AS DECIMAL(38,4)) AS revenue,
+       '{HISTORICAL_SOURCE}' AS data_source
+FROM {{purchases}}
+UNION ALL
+SELECT order_ts, unit_price, CAST(quantity AS DECIMAL(10,2)), state, '{CURRENT_ORDERS_CATEGORY}', asin,
+       customer_id, year, month, day, CAST(revenue AS DECIMAL(38,4)), '{CURRENT_SOURCE}'
+FROM {{lake_lines}}
+"""
+
+
 def all_orders(purchases: DataFrame, lake_lines: DataFrame) -> DataFrame:
     """Historical purchase lines (uncleaned) and lake lines in one twelve-column shape."""
-    d = F.col("order_date")
-    hist = purchases.select(
-        d.cast("timestamp_ntz").alias("order_ts"), "unit_price",
-        F.col("quantity").cast("decimal(10,2)").alias("quantity"), "state", "category", "asin",
-        "customer_id", F.year(d).alias("year"), F.month(d).alias("month"),
-        F.dayofmonth(d).alias("day"),
-        (F.col("unit_price") * F.col("quantity")).cast("decimal(38,4)").alias("revenue"),
-        F.lit(HISTORICAL_SOURCE).alias("data_source"),
-    )
-    cur = lake_lines.select(
-        "order_ts", "unit_price", F.col("quantity").cast("decimal(10,2)").alias("quantity"),
-        "state", F.lit(CURRENT_ORDERS_CATEGORY).alias("category"), "asin", "customer_id",
-        "year", "month", "day", F.col("revenue").cast("decimal(38,4)").alias("revenue"),
-        F.lit(CURRENT_SOURCE).alias("data_source"),
-    )
-    return hist.unionByName(cur)
+    return purchases.sparkSession.sql(ALL_ORDERS, purchases=purchases, lake_lines=lake_lines)
 
 
 def source_year_summary(all_orders_df: DataFrame) -> DataFrame:
@@ -215,3 +214,12 @@ SELECT order_item_id, order_id, order_ts, order_date, year, month, day, week, qu
        product_title, image_url, data_source, TIMESTAMP '2024-04-02 00:00:00' AS etl_timestamp
 FROM ({FIRST_SYNC_LINES_SQL})
 """
+
+ORDER_LAKE_CHANGES_SQL = f"""
+SELECT l.order_item_id, l.order_id, l.year, l.month, l.revenue, l.status AS previous_status,
+       CASE WHEN l.status IN ('pending', 'processing')
+                 AND l.order_id IN (SELECT order_id FROM order_actions WHERE action = 'cancel')
+            THEN 'cancelled' ELSE l.status END AS status
+FROM ({INCREMENTAL_ORDER_SYNC_SQL}) l
+WHERE l.order_id NOT IN (SELECT order_id FROM order_actions WHERE action = 'purge')
+"""

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import lake, orders, quality
 from shoplake.session import cut_lineage, run_dir
-from shoplake.sources.sinks import read_if_exists, read_parquet, write_partitioned
+from shoplake.sources.sinks import (
+    in_partitions, read_if_exists, read_parquet, register_table, replace_partitions, write_partitioned,
+)
 from shoplake.sources.tables import ddl_columns, ddl_of, read_purchases, read_table
 
 # The sync run the lake reports describe: a first run into an empty lake.
@@ -79,7 +81,7 @@ def sync_orders(spark: SparkSession, shop_orders: DataFrame, order_items: DataFr
     return {"orders": summary["n"], "lines": n_lines, "mark": new_mark}
 
 
-def _first_sync(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+def first_sync(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     lake_path = f"{out_dir}/lake"
     sync_orders(spark, read_table(spark, data_dir, "shop_orders"),
                 read_table(spark, data_dir, "order_items"), lake_path,
@@ -90,7 +92,7 @@ def _first_sync(spark: SparkSession, data_dir: str, out_dir: str) -> str:
 def incremental_order_sync(spark, data_dir, out_dir: str | None = None):
     """First sync run into an empty lake; returns the appended lines."""
     out_dir = out_dir or run_dir(spark, "order_sync")
-    return read_lake(spark, _first_sync(spark, data_dir, out_dir))
+    return read_lake(spark, first_sync(spark, data_dir, out_dir))
 
 
 def _first_sync_lines(spark, data_dir) -> DataFrame:
@@ -103,24 +105,66 @@ def _first_sync_lines(spark, data_dir) -> DataFrame:
 
 def register_lake_table(spark: SparkSession, name: str, lake_path: str) -> None:
     """Declare the lake as a partitioned Parquet table if absent; then show new folders."""
-    cols = ", ".join(f"`{n}` {t}" for n, t in LAKE_TABLE_COLUMNS)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-        f"PARTITIONED BY (year, month) LOCATION '{lake_path}'"
-    )
-    spark.catalog.recoverPartitions(name)
+    register_table(spark, name, LAKE_TABLE_SCHEMA, lake_path, lake.LAKE_PARTITIONS)
 
 
 def lake_table_refresh(spark, data_dir, out_dir: str | None = None):
     """Sync into a fresh lake, declare it as a table and count rows per visible partition."""
     out_dir = out_dir or run_dir(spark, "lake_table")
-    lake_path = _first_sync(spark, data_dir, out_dir)
+    lake_path = first_sync(spark, data_dir, out_dir)
     name = f"order_lake_{uuid.uuid4().hex[:8]}"
     register_lake_table(spark, name, lake_path)
     register_lake_table(spark, name, lake_path)
     return lake.partition_counts(spark.table(name))
 
 
+def apply_order_changes(spark: SparkSession, lake_path: str, work_dir: str, cancelled: DataFrame,
+                        purged: DataFrame) -> None:
+    """Carry cancelled and purged orders (tables of order_id) into the lake.
+
+    Only months holding a line to change are rewritten. Their new contents are
+    complete under ``work_dir`` before the lake is touched, so a run that died while
+    replacing months is finished from there by the next run with the same folder.
+    """
+    staged, finished = f"{work_dir}/months", f"{work_dir}/finished"
+    runs = read_if_exists(spark, finished, "run bigint")
+    run = runs.agg(F.count(F.lit(1))).first()[0] if runs is not None else 0
+    ready = read_if_exists(spark, f"{staged}/{run}/ready", "months bigint")
+    if ready is None or ready.isEmpty():
+        lines = read_lake(spark, lake_path)
+        marks = cancelled.select("order_id", F.lit(False).alias("gone")).unionByName(
+            purged.select("order_id", F.lit(True).alias("gone"))).groupBy("order_id").agg(F.max("gone").alias("gone"))
+        marked = lines.join(marks, "order_id", "left")
+        stale = F.col("gone") | (F.col("gone").isNotNull() & (F.col("status") != orders.CANCELLED))
+        months = [tuple(r) for r in marked.where(stale).select(*lake.LAKE_PARTITIONS).distinct().collect()]
+        kept = in_partitions(marked, lake.LAKE_PARTITIONS, months).where(~F.coalesce("gone", F.lit(False)))
+        status = F.when(F.col("gone").isNotNull(), F.lit(orders.CANCELLED)).otherwise(F.col("status"))
+        write_partitioned(kept.withColumn("status", status).select(*[n for n, _ in LAKE_COLUMNS]),
+                          f"{staged}/{run}/lines", lake.LAKE_PARTITIONS)
+        empty = set(months) - {tuple(r) for r in kept.select(*lake.LAKE_PARTITIONS).distinct().collect()}
+        spark.createDataFrame([(y, m) for y, m in empty], "year int, month int").write.mode(
+            "overwrite").parquet(f"{staged}/{run}/emptied")
+        spark.createDataFrame([(len(months),)], "months bigint").write.mode("overwrite").parquet(
+            f"{staged}/{run}/ready")
+    new = read_parquet(spark, f"{staged}/{run}/lines", LAKE_TABLE_SCHEMA)
+    replace_partitions(new, lake_path, lake.LAKE_PARTITIONS,
+                       [tuple(r) for r in read_parquet(spark, f"{staged}/{run}/emptied").collect()])
+    spark.createDataFrame([(run,)], "run bigint").write.mode("append").parquet(finished)
+
+
+def order_lake_changes(spark, data_dir, out_dir: str | None = None):
+    """Bring a first sync's lake in line with later cancellations and purges; list its lines."""
+    out_dir = out_dir or run_dir(spark, "order_lake_changes")
+    lake_path = first_sync(spark, data_dir, out_dir)
+    actions, shop_orders = (read_table(spark, data_dir, t) for t in ("order_actions", "shop_orders"))
+    apply_order_changes(spark, lake_path, f"{out_dir}/changes",
+                        orders.cancel_requests(actions, shop_orders).where("cancelled"),
+                        orders.purged_orders(actions, shop_orders))
+    before = shop_orders.select("order_id", F.col("status").alias("previous_status"))
+    return read_lake(spark, lake_path).join(before, "order_id").select(
+        "order_item_id", "order_id", "year", "month", "revenue", "previous_status", "status")
+
+
 def monthly_load_audit(spark, data_dir):
     return lake.monthly_load_audit(_first_sync_lines(spark, data_dir))
 

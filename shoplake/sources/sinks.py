@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,25 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
        .parquet(path))
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
+                       emptied: Iterable[tuple] = ()) -> None:
+    """Replace the partitions that ``df`` has rows for, and leave the ``emptied`` ones without rows."""
+    (df.hint("rebalance", *partition_by)
+       .write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*partition_by)
+       .parquet(path))
+    for values in emptied:
+        folder = partition_folder(path, dict(zip(partition_by, values)))
+        df.limit(0).drop(*partition_by).write.mode("overwrite").parquet(folder)
+
+
+def partition_folder(path: str, values: dict) -> str:
+    """The folder of one partition."""
+    return "/".join([path, *(f"{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}"
+                             for k, v in values.items())])
+
+
 def in_partitions(df: DataFrame, keys: list[str], values: list[tuple]) -> DataFrame:
     """Rows whose partition columns equal one of ``values`` (nulls match nulls).
 
@@ -55,3 +76,13 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         if getattr(e, "getCondition", lambda: None)() == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(e):
             return None
         raise
+
+
+def register_table(spark: SparkSession, name: str, schema: str, path: str,
+                   partition_by: list[str] | None = None) -> None:
+    """Declare a Parquet folder as a table if absent; then show exactly its present folders."""
+    parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet {parts} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(name)

@@ -141,11 +141,11 @@ def read_purchases_csv(spark: SparkSession, path: str, mode: str = "PERMISSIVE",
 
     Columns may stand in any order, the same in all files, and further ones
     are ignored; a missing one raises ValueError. A field holding a doubled
-    quote and a comma stays one field (``escape='"'``). ``mode="FAILFAST"``
+    quote, a comma or a line break stays one field. ``mode="FAILFAST"``
     makes one unparseable value fail the whole read, as a typed staging load
     must; the default turns such values into nulls.
     """
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
     headers = reader.csv(path).columns
     kinds = {f.name: f.dataType for f in SCHEMAS["purchases"]}
     found = [PURCHASE_HEADERS.get(h.strip(), f"_other_{i}") for i, h in enumerate(headers)]

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import carts as rules
 from shoplake.operators import carts, checkout, enrich
-from shoplake.sources.sinks import in_partitions, read_if_exists, read_parquet
+from shoplake.sources.sinks import (
+    in_partitions, partition_folder, read_if_exists, read_parquet, replace_partitions,
+)
 from shoplake.sources.tables import SCHEMAS
 
 
@@ -46,24 +48,14 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return q
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (df.hint("rebalance", *partition_by).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
-
-
 def _log_batch(changes: DataFrame, path: str, keys: list[str], batch: str) -> DataFrame:
     """Log a batch's changes by partition; return the log of the partitions they touch.
 
     Only the folders of those partitions are listed and read.
     """
     logged = changes.withColumn("batch", F.lit(batch))
-    _dynamic_overwrite(logged, path, [*keys, "batch"])
-    folders = [
-        "/".join([path, *(f"{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}"
-                          for k, v in row.asDict().items())])
-        for row in changes.select(*keys).distinct().collect()
-    ]
+    replace_partitions(logged, path, [*keys, "batch"])
+    folders = [partition_folder(path, r.asDict()) for r in changes.select(*keys).distinct().collect()]
     spark = changes.sparkSession
     if not folders:
         return spark.createDataFrame([], logged.schema)
@@ -96,7 +88,7 @@ def run_latency_per_minute(spark: SparkSession, source: str, work_dir: str,
         # A minute's samples only ever grow, so the row with most of them is the latest.
         newest = log.groupBy("day", "window_start", "label").agg(
             F.max_by(F.struct(*columns[2:]), "samples").alias("x"))
-        _dynamic_overwrite(newest.select("day", "window_start", "label", "x.*"), sink, ["day"])
+        replace_partitions(newest.select("day", "window_start", "label", "x.*"), sink, ["day"])
         changes.unpersist()
 
     stream = latency_per_minute_stream(read_stream(spark, source, "request_log", max_files_per_trigger))
@@ -143,7 +135,7 @@ def run_daily_sales(spark: SparkSession, source: str, work_dir: str,
         parts = figures.select(*DAY_KEYS, *[c.cast(t).alias(n) for c, (n, t) in zip(given, DAY_FIGURES.items())])
         parts = parts.fillna(0, ["lines", "rev_n", "customers"]).persist()
         log = _log_batch(parts, f"{work_dir}/parts", ["year", "month"], batch)
-        _dynamic_overwrite(_daily_from_parts(log), mart, ["year", "month"])
+        replace_partitions(_daily_from_parts(log), mart, ["year", "month"])
         parts.unpersist()
 
     def add_lines(batch: DataFrame, batch_id: int) -> None:
@@ -200,13 +192,11 @@ def run_order_requests(spark: SparkSession, source: str, work_dir: str,
         touched = {tuple(r) for r in changes.select(*MONTH).distinct().collect()}
         lines = checkout.stream_lines(checkout.parsed_requests(checkout.distinct_requests(log)))
         lines = in_partitions(lines, MONTH, sorted(touched))
-        _dynamic_overwrite(lines, lake_path, MONTH)
+        emptied = set()
         if not changes.where("n_months > 1").isEmpty():
             # A request that moved may have left its old month without any line.
-            filled = {tuple(r) for r in lines.select(*MONTH).distinct().collect()}
-            for year, month in touched - filled:
-                lines.limit(0).drop(*MONTH).write.mode("overwrite").parquet(
-                    f"{lake_path}/year={year}/month={month}")
+            emptied = touched - {tuple(r) for r in lines.select(*MONTH).distinct().collect()}
+        replace_partitions(lines, lake_path, MONTH, emptied)
         changes.unpersist()
 
     _run(requests.writeStream.outputMode("update").foreachBatch(write), f"{work_dir}/_checkpoint")

@@ -15,7 +15,7 @@ AS_OF = dt.datetime(2024, 4, 1)
 
 
 def _spark_results(events_df, as_of):
-    folded = carts.replay(events_df, as_of)
+    folded = carts.replay(events_df, as_of).persist()
     got = {r.user_id: ([i.asDict() for i in r["items"]], r.updatedAt)
            for r in carts.carts_at(folded, as_of).collect()}
     exp = sorted(tuple(r) for r in carts.expired_carts(folded, as_of).collect())
