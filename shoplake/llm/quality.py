@@ -1,8 +1,8 @@
 """Quality rules: repeated text within a document, boilerplate lines across documents.
 
 A line that many documents of one host share is boilerplate (menus, notices).
-Lines are normalised and hashed, and the distinct documents with each line are
-counted per host. A line over the limit on any host is removed from every
+Lines are normalised and hashed, and the different documents with each line are
+counted per host; a family of near copies is one document. A line over the limit on any host is removed from every
 document, so copies on different hosts stay copies. A document of which too
 little is left is rejected.
 
@@ -24,6 +24,8 @@ MAX_REPEATED_PERCENT = 50
 MAX_DOCUMENTS_PER_LINE = 100
 #: Characters, in percent, that must be left once boilerplate lines are gone.
 MIN_LEFT_PERCENT = 30
+#: Five-word windows by which texts are recognised as near copies, those with the smallest hashes.
+SKETCH = 16
 
 #: What tells a text from any other text.
 CONTENT = ["h1", "h2", "chars"]
@@ -90,23 +92,58 @@ def _content(text: Column) -> list[Column]:
     return [F.xxhash64(text).alias("h1"), F.hash(text).alias("h2"), F.char_length(text).alias("chars")]
 
 
+def _sketch(text: Column) -> Column:
+    """The smallest hashes of a text's five-word windows; near copies have most of them in common."""
+
+    def windows(h: Column) -> Column:
+        return F.transform(
+            F.slice(h, 1, F.greatest(F.size(h) - 4, F.lit(1))),
+            lambda first, i: F.xxhash64(first, *[F.get(h, i + k) for k in range(1, 5)]),
+        )
+
+    words = F.array_remove(F.split(text, _SPACE + "+"), "")
+    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    return F.array_distinct(F.slice(F.sort_array(_let(hashes, windows)), 1, SKETCH))
+
+
+def _near_copies(texts: DataFrame) -> DataFrame:
+    """Texts (host, h1) that share most of their sketch with one other text of the host.
+
+    Each hash of a sketch names the first text that has it. So a family of any
+    size is compared with its first member only, which is not returned.
+    """
+    keys = texts.select("host", "h1", F.size("sketch").alias("size"), F.explode("sketch").alias("key"))
+    firsts = (
+        keys.groupBy("host", "key").agg(F.min("h1").alias("first"), F.count("*").alias("texts"))
+        .filter(F.col("texts") > 1).drop("texts")
+    )
+    return (
+        keys.join(firsts, ["host", "key"]).filter(F.col("first") != F.col("h1"))
+        .groupBy("host", "h1", "first", "size").agg(F.count("*").alias("shared"))
+        .filter(2 * F.col("shared") > F.col("size")).select("host", "h1").distinct()
+    )
+
+
 def boilerplate(docs: DataFrame, host_col: str, text_col: str) -> DataFrame:
     """Texts that hold boilerplate lines: h1, h2, chars, lines (hashes to remove), removed_chars.
 
-    Copies of a text on one host count as one document.
+    Copies and near copies of a text on one host count as one document: what
+    only they share is their own text.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.transform(
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
         lambda line: F.struct(_line_hash(line).alias("line"), F.char_length(line).alias("n")),
     )
-    rows = stored(
-        docs.select(F.col(host_col).alias("host"), *_content(text), F.posexplode(lines).alias("at", "l"))
-        .select("host", *CONTENT, "at", "l.line", "l.n").distinct(),
+    texts = stored(
+        docs.select(F.xxhash64(host_col).alias("host"), *_content(text), _sketch(text).alias("sketch"), lines.alias("lines"))
+        .dropDuplicates(["host", *CONTENT]),
         "document-lines",
     )
+    rows = texts.select("host", *CONTENT, F.posexplode("lines").alias("at", "l")).select("host", *CONTENT, "at", "l.line", "l.n")
+    different = texts.select("host", "h1", F.array_distinct("lines.line").alias("lines")).join(_near_copies(texts), ["host", "h1"], "left_anti")
     frequent = (
-        rows.select("host", "line", *CONTENT).distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
+        different.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("documents"))
         .filter(F.col("documents") > MAX_DOCUMENTS_PER_LINE).select("line").distinct()
     )
     return (

@@ -223,6 +223,21 @@ def test_boilerplate_is_removed_and_empty_shells_rejected(spark, monkeypatch):
     assert {r.doc_id: r.text for r in kept} == dict(enumerate(own[:8]))
 
 
+def test_near_copies_keep_their_shared_text(spark, monkeypatch):
+    monkeypatch.setattr(quality, "MAX_DOCUMENTS_PER_LINE", 5)
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    base = [[word() for _ in range(20)] for _ in range(15)]
+    rows = []
+    for i in range(60):  # one invented text with two words changed in each copy
+        lines = [list(line) for line in base]
+        for _ in range(2):
+            rng.choice(lines)[rng.randrange(20)] = word()
+        rows.append((i, "\n".join(map(" ".join, lines)), "h"))
+    kept = quality.keep_good(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in kept} == {i: text for i, text, _ in rows}
+
+
 def test_personal_data_and_revealing_words(spark):
     # Invented people; the card number is a public test number.
     rng = random.Random(3)
