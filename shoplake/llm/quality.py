@@ -2,9 +2,11 @@
 
 A line that many documents of one host share is boilerplate (menus, notices).
 Lines are normalised and hashed, and the different documents with each line are
-counted per host; a family of near copies is one document. A line over the limit on any host is removed from every
-document, so copies on different hosts stay copies. A document of which too
-little is left is rejected.
+counted per host; a family of near copies is one document. A line that more
+than a certain share of a host's documents have is removed from the texts of
+that host. A text that stands on several hosts loses the lines of each of them
+everywhere, so its copies stay copies. A document of which too little is left
+is rejected.
 
 Everything is built from SQL expressions and runs inside the JVM.
 """
@@ -20,8 +22,10 @@ from shoplake.llm.storage import stored
 MIN_WORDS = 50
 #: Most of its words, in percent, that may lie in repeated three-word windows.
 MAX_REPEATED_PERCENT = 50
-#: Distinct documents of one host that may share a line.
-MAX_DOCUMENTS_PER_LINE = 100
+#: Different documents of a host, in percent, that may share a line.
+MAX_PERCENT_PER_LINE = 5
+#: Different documents that may share a line however small the host is.
+MAX_DOCUMENTS_PER_LINE = 20
 #: Characters, in percent, that must be left once boilerplate lines are gone.
 MIN_LEFT_PERCENT = 30
 #: Five-word windows by which texts are recognised as near copies, those with the smallest hashes.
@@ -83,8 +87,12 @@ def features(text: Column) -> list[Column]:
 
 
 def _line_hash(line: Column) -> Column:
-    """Hash of a line without regard to case, spacing and digits."""
-    return F.xxhash64(F.trim(F.lower(F.regexp_replace(line, r"[\s\d]+", " "))))
+    """Hash of a line without regard to case, spacing and the values of digits.
+
+    A line of nothing but numbers is itself: its values are all it says.
+    """
+    plain = F.trim(F.lower(F.regexp_replace(line, r"\s+", " ")))
+    return F.xxhash64(F.when(plain.rlike(r"\p{L}"), F.regexp_replace(plain, r"\d+", "0")).otherwise(plain))
 
 
 def _content(text: Column) -> list[Column]:
@@ -142,12 +150,14 @@ def boilerplate(docs: DataFrame, host_col: str, text_col: str) -> DataFrame:
     )
     rows = texts.select("host", *CONTENT, F.posexplode("lines").alias("at", "l")).select("host", *CONTENT, "at", "l.line", "l.n")
     different = texts.select("host", "h1", F.array_distinct("lines.line").alias("lines")).join(_near_copies(texts), ["host", "h1"], "left_anti")
+    sizes = different.groupBy("host").agg(F.count("*").alias("size"))
     frequent = (
         different.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("documents"))
-        .filter(F.col("documents") > MAX_DOCUMENTS_PER_LINE).select("line").distinct()
+        .filter(F.col("documents") > MAX_DOCUMENTS_PER_LINE).join(sizes, "host")
+        .filter(100 * F.col("documents") > MAX_PERCENT_PER_LINE * F.col("size")).select("host", "line")
     )
     return (
-        rows.join(frequent, "line", "left_semi").select(*CONTENT, "at", "line", "n").distinct()
+        rows.join(frequent, ["host", "line"], "left_semi").select(*CONTENT, "at", "line", "n").distinct()
         .groupBy(*CONTENT).agg(F.collect_set("line").alias("lines"), F.sum("n").alias("removed_chars"))
     )
 

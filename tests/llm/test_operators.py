@@ -238,6 +238,18 @@ def test_near_copies_keep_their_shared_text(spark, monkeypatch):
     assert {r.doc_id: r.text for r in kept} == {i: text for i, text, _ in rows}
 
 
+def test_boilerplate_is_a_share_of_its_own_host(spark):
+    rng = random.Random(6)
+    own = lambda: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(60))
+    # Invented pages: a notice on a tenth of host a, a plain sentence on a twenty-fifth of b and on all of c.
+    rows = [(f"{own()}\n{i}", "a", "the usual notice" if i % 10 == 0 else "") for i in range(300)]
+    rows += [(f"{own()}\n{i}", "b", "so it goes." if i % 25 == 0 else "the usual notice" if i == 1 else "") for i in range(3000)]
+    rows += [(own(), "c", "so it goes.") for _ in range(30)]
+    table = [(i, f"{text}\n{line}" if line else text, host) for i, (text, host, line) in enumerate(rows)]
+    kept = {r.doc_id: r.text for r in quality.keep_good(spark.createDataFrame(table, "doc_id long, text string, source string")).collect()}
+    assert kept == {i: rows[i][0] if host in "ac" else text for i, text, host in table}
+
+
 def test_personal_data_and_revealing_words(spark):
     # Invented people; the card number is a public test number.
     rng = random.Random(3)
