@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from shoplake.llm.storage import stored
 from shoplake.llm.text_arrays import mix, pieces, span_hashes, text_buffer
 
-#: Bits of a hash that are sent; together with the choice of the index partition they tell segments apart.
+#: Bytes of a hash that are sent. An item has two hashes, its key and its kind, which together tell it from all others.
 _SENT_BYTES = 6
 #: A row without an id comes after all others.
 _LAST = 2**63 - 1
@@ -197,7 +197,7 @@ def _ask(table: DataFrame, items_of: Callable, within: bool, parts: int) -> Data
                     starts = np.flatnonzero(np.r_[True, items.id[own][1:] != items.id[own][:-1]])
                     values = (
                         row["shard"].as_py(), p, items.id[own][starts], np.diff(np.r_[starts, len(own)]),
-                        _short(items.key[own]), _short(items.kind[own]) if items.kind.any() else b"",
+                        _short(items.key[own]), _short(items.kind[own]),
                     )
                     for column, value in zip(out.values(), values, strict=True):
                         column.append(value)
@@ -217,7 +217,7 @@ def _ask(table: DataFrame, items_of: Callable, within: bool, parts: int) -> Data
         ids = np.concatenate([
             np.repeat(*(b.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("ids", "counts"))) for b, i in rows
         ])
-        repeated, other = _earlier(Items(keys, kinds if len(kinds) else np.zeros_like(keys), ids), within)
+        repeated, other = _earlier(Items(keys, kinds, ids), within)
         edge, at = other & ~repeated, 0
         for b, i in rows:
             to = at + len(b.column("keys")[i].as_buffer()) // _SENT_BYTES
@@ -247,13 +247,16 @@ def _windows(symbols: Symbols, cut: Segments, edge: np.ndarray, ids: np.ndarray,
     """The windows of some segments: their places, and what identifies them.
 
     A window's identifier is made from those of its two q-grams: windows in
-    the same q-gram's bucket are told apart by the bucket q symbols later.
+    the same q-gram's bucket are told apart by the bucket q symbols later. The
+    kind is a second hash of both, as the key alone is too short for a large
+    corpus.
     """
     sizes = cut.last[edge] - cut.first[edge] + 1
     place = np.repeat(cut.first[edge] - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(sizes.sum()) if len(edge) else edge
     bucket, later = (span_hashes(symbols.sums, place + k, place + k + q) for k in (0, q))
     key = mix(bucket * np.uint64(0x9E3779B97F4A7C15) + later)
-    return place, Items(key, np.zeros_like(key), ids[np.repeat(cut.doc[edge], sizes)])
+    kind = mix(later * np.uint64(0xC2B2AE3D27D4EB4F) + bucket)
+    return place, Items(key, kind, ids[np.repeat(cut.doc[edge], sizes)])
 
 
 def covered(docs: DataFrame, search: Search, finish: Callable, schema: str, id_col: str, text_col: str) -> DataFrame:

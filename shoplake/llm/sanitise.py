@@ -8,8 +8,9 @@ word carries about the entity (their pointwise mutual information), as a share
 of all there is to know about it (the entity's own information content). The
 share is 1 if the word occurs only near this entity.
 
-Words near an entity whose share exceeds a threshold are generalised to a
-placeholder; those that all but name the entity are removed.
+Words whose share exceeds a threshold are generalised to a placeholder; those
+that all but name the entity are removed. That holds wherever they stand, in
+documents without the entity, too.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -35,6 +37,8 @@ REMOVE_FROM = 0.98
 MIN_CONTEXTS = 3
 #: Words on either side of an entity that count as near it.
 WINDOW = 8
+#: Bits of the filter that picks the words to look up among the revealing ones.
+FILTER_BITS = 1 << 23
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -106,7 +110,7 @@ def find_entities(text: str) -> list[Span]:
 
 
 def near_words(text: str, spans: list[Span]) -> list[dict]:
-    """Words beside each entity: the entity's value, the word, its place and a hash of the surroundings."""
+    """Words beside each entity: the entity's value, the word and a hash of the surroundings."""
     found = []
     for kind, start, end in spans:
         before = [w for w in _WORD.finditer(text, max(0, start - 30 * WINDOW), start)][-WINDOW:]
@@ -121,10 +125,54 @@ def near_words(text: str, spans: list[Span]) -> list[dict]:
             whole = not (at and text[at - 1].isalpha()) and not text[to : to + 1].isalpha()
             if whole and all(to <= s or at >= e for _, s, e in spans):
                 entity = f"{kind}:{text[start:end].lower()}"
-                found.append({"entity": entity, "term": word[0].lower(), "start": at, "end": to, "context": context})
+                found.append({"entity": entity, "term": word[0].lower(), "context": context})
     return found
 
 
+def _filter(terms: DataFrame) -> np.ndarray:
+    """A bit for each word hash, set if a term may have it; its size does not depend on the terms."""
+    bit = (F.crc32(F.col("term").cast("binary")) % FILTER_BITS + 1).alias("bit")
+    parts = (
+        terms.select(bit).groupBy(F.bitmap_bucket_number("bit").alias("part"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
+    )
+    size = 1 << 12  # bytes of one bitmap
+    out = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, bits in parts:
+        out[(part - 1) * size : part * size] = np.frombuffer(bits, np.uint8)
+    return out
+
+
+def _places(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every place of the terms (term, share) outside of personal data: row, start, end, share.
+
+    ``texts`` has row, text and spans. Words that pass the filter are joined
+    with the terms, so it saves work but decides nothing.
+    """
+    bits = texts.sparkSession.sparkContext.broadcast(_filter(terms).tobytes())
+
+    def find(batches):
+        known = bits.value
+        for batch in batches:
+            out: dict[str, list] = {"row": [], "term": [], "start": [], "end": []}
+            for row, text, spans in zip(*(batch.column(c) for c in ("row", "text", "spans")), strict=True):
+                words = [(w, w[0].lower()) for w in _WORD.finditer(text.as_py() or "")]
+                hashes = {term: zlib.crc32(term.encode()) % FILTER_BITS for _, term in words}
+                may = {term for term, h in hashes.items() if known[h >> 3] >> (h & 7) & 1}
+                if not may:
+                    continue
+                taken = [(s["start"], s["end"]) for s in spans.as_py()]
+                for word, term in words:
+                    start, end = word.span()
+                    if term in may and all(end <= s or start >= e for s, e in taken):
+                        for column, value in zip(out.values(), (row.as_py(), term, start, end), strict=True):
+                            column.append(value)
+            yield pa.RecordBatch.from_pydict(out, schema=found)
+
+    found = pa.schema([("row", pa.int64()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+    return texts.mapInArrow(find, "row long, term string, start int, end int").join(terms, "term").drop("term")
+
+
 def _documents_per_term(docs: DataFrame) -> DataFrame:
     """(term, documents) from every text, summed within each Arrow batch first."""
 
@@ -177,8 +225,10 @@ def find_spans(docs: DataFrame, text_col: str = "text", carry: list[str] | None
     count as documents of their own, null values in other columns do not
     matter.
     """
+    carry = carry or []
+    stays = carry if text_col in carry else [*carry, text_col]
     carried = docs.select(
-        F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(carry or [])], F.lit(0).alias("x")).alias("carried"),
+        F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(stays)]).alias("carried"),
         F.col(text_col).alias("text"),
     )
 
@@ -203,17 +253,19 @@ def find_spans(docs: DataFrame, text_col: str = "text", carry: list[str] | None
     found = stored(each_batch(
         carried, make,
         f"row long, carried {kind}, spans array<struct<kind:string,start:int,end:int>>, "
-        "near array<struct<entity:string,term:string,start:int,end:int,context:long>>",
+        "near array<struct<entity:string,term:string,context:long>>",
     ), "personal-data")
+    texts = found.select("row", F.col(f"carried.c{stays.index(text_col)}").alias("text"), "spans")
+    revealing = stored(
+        disclosures(found, texts.select("text")).groupBy("term").agg(F.max("share").alias("share")), "revealing-terms"
+    )
     terms = (
-        found.select("row", F.explode("near").alias("n")).select("row", "n.entity", "n.term", "n.start", "n.end")
-        .join(disclosures(found, carried.select("text")), ["entity", "term"])
-        .groupBy("row", "start", "end").agg(F.max("share").alias("share"))
+        _places(texts, revealing)
         .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end", "share"))).alias("terms"))
     )
     none = F.array().cast("array<struct<start:int,end:int,share:double>>")
     return found.join(terms, "row", "left").select(
-        *[F.col(f"carried.c{i}").alias(c) for i, c in enumerate(carry or [])],
+        *[F.col(f"carried.c{i}").alias(c) for i, c in enumerate(carry)],
         "spans", F.coalesce("terms", none).alias("terms"),
     )
 

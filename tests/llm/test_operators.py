@@ -7,12 +7,13 @@ import re
 from array import array
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from shoplake.llm import (
-    byte_repeats, exact_dedup, language, ngram_join, packing, quality, sanitise, token_counts, unigram, word_repeats,
+    byte_repeats, exact_dedup, language, ngram_join, packing, quality, repeats, sanitise, token_counts, unigram, word_repeats,
 )
 from shoplake.llm.word_tokenizer import token_ids, token_memo
 
@@ -153,6 +154,15 @@ def test_repeated_bytes(docs):
         assert (r.n_bytes, r.n_removed, r.n_spans) == (len(text), len(gone), sum(k - 1 not in gone for k in gone))
 
 
+def test_windows_have_two_hashes():
+    data = np.random.default_rng(1).integers(0, 256, 5000, np.uint8)
+    bounds = np.array([0, len(data)])
+    symbols = byte_repeats._read(data, bounds)
+    cut = repeats.segments(symbols, 25)
+    _, items = repeats._windows(symbols, cut, np.arange(len(cut.first)), np.zeros(1, np.int64), 25)
+    assert len(set(items.key)) == len(set(items.kind)) == len(items.key) and not np.any(items.key == items.kind)
+
+
 def test_repeated_words(docs):
     seen, expected = set(), {}
     for i, t in sorted({i: t or "" for i, t, *_ in _rows() if i != 5}.items()):
@@ -262,6 +272,17 @@ def test_personal_data_and_revealing_words(spark):
     assert texts[60] == "[CARD], [IP] 300.1.1.1" and texts[61] is None
 
 
+def test_revealing_words_are_taken_out_wherever_they_stand(spark):
+    # An invented person and address.
+    rng = random.Random(4)
+    filler = lambda n: " ".join(rng.choice(["calm", "wide", "grey", "soft"]) + rng.choice("abcdefgh") * 3 for _ in range(n))
+    rows = [(i, f"{filler(10)} ask Quentin at quentin@mail.example now {filler(20)} Quentin {filler(5)}") for i in range(5)]
+    rows += [(5, f"{filler(9)} QUENTIN {filler(9)}")] + [(i, filler(10)) for i in range(6, 200)]
+    texts = {r.doc_id: r.text for r in sanitise.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not [i for i, text in texts.items() if "quentin" in text.lower()]
+    assert all(texts[i] == t for i, t in rows[6:])
+
+
 def test_language_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     profiles = language.learn_profiles(docs.filter("doc_id % 5 != 0"))
