@@ -8,10 +8,10 @@ it); and every piece then looks up its place by its rank among the pieces of
 its length.
 
 The counts are packed by bin completion. The longest remaining length opens a
-sequence, and the fillings that complete it without being dominated by
-another are tried, least waste first. A branch ends when its waste so far
-shows that it cannot beat the best packing known, which at first is the
-best-fit one.
+sequence, and the fillings that complete it are tried: first a few that are
+quickly found, then all others beside which no piece fits, least waste first. A
+branch ends when its waste so far shows that it cannot beat the best packing
+known, which at first is the best-fit one.
 """
 
 from __future__ import annotations
@@ -32,16 +32,16 @@ from shoplake.llm.arrow_pass import each_batch
 from shoplake.llm.storage import stored
 from shoplake.llm.word_tokenizer import token_ids, token_memo
 
-#: Steps the search may spend beyond the first descent; it keeps the best packing found.
+#: Steps each of the two searches may spend beyond the first descent; the best packing found is kept.
 SEARCH_STEPS = 20_000
-#: Fillings tried per opened sequence.
+#: Longest pieces for which a filling is tried before all fillings are listed.
 BRANCHES = 3
 
 Filling = tuple[int, ...]
 
 
 def completions(counts: dict[int, int], lengths: list[int], room: int) -> Iterator[Filling]:
-    """Undominated ways to fill ``room`` from the lengths in stock, best first.
+    """Quickly found ways to fill ``room`` from the lengths in stock.
 
     ``lengths`` are those in stock, ascending. A filling that leaves no room
     dominates all others that start with the same piece, so exact pairs are
@@ -77,21 +77,68 @@ def completions(counts: dict[int, int], lengths: list[int], room: int) -> Iterat
         yield tuple(taken)
 
 
+def _with_sum(sizes: list[int], counts: dict[int, int], reach: list[int], target: int) -> Iterator[Filling]:
+    """All fillings with this sum, longest pieces first; bit s of ``reach[i]`` says if the first i sizes can add up to s."""
+    if not target:
+        yield ()
+        return
+    for i in range(min(len(reach) - 1, bisect_right(sizes, target)) - 1, -1, -1):
+        if not reach[i + 1] >> target & 1:
+            return
+        for n in range(min(counts[sizes[i]], target // sizes[i]), 0, -1):
+            if reach[i] >> (target - n * sizes[i]) & 1:
+                for rest in _with_sum(sizes, counts, reach[: i + 1], target - n * sizes[i]):
+                    yield (sizes[i],) * n + rest
+
+
+def all_completions(counts: dict[int, int], lengths: list[int], room: int) -> Iterator[Filling]:
+    """Every way to fill ``room`` beside which no piece in stock fits, least waste first.
+
+    All pieces no longer than the waste are then in the filling.
+    """
+    known = None
+    for left in range(room + 1):
+        short = bisect_right(lengths, left)
+        if short != known:
+            known, taken = short, sum(size * counts[size] for size in lengths[:short])
+            if taken + left > room:
+                return
+            beside = tuple(size for size in reversed(lengths[:short]) for _ in range(counts[size]))
+            sizes, reach = lengths[short : bisect_right(lengths, room)], [1]
+            for size in sizes:
+                sums, more, step = reach[-1], min(counts[size], room // size), 1
+                while more:
+                    step = min(step, more)
+                    sums |= sums << step * size & (2 << room) - 1
+                    more -= step
+                    step *= 2
+                reach.append(sums)
+        target = room - left - taken
+        if target < 0:
+            return
+        if reach[-1] >> target & 1:
+            for filling in _with_sum(sizes, counts, reach, target):
+                yield filling + beside
+
+
 def pack_lengths(counts: dict[int, int], capacity: int) -> list[tuple[Filling, int]]:
     """Fillings and how many sequences use each, covering every counted piece.
 
     Depth-first over completed sequences. The first descent takes the best
-    filling at each step, which is the best-fit packing; later branches are
-    cut once their waste reaches that of the best packing known, and the
-    search stops when no packing can use fewer sequences.
+    filling at each step, as often as the stock allows, which is the best-fit
+    packing; later branches are cut once their waste reaches that of the best
+    packing known. A search among the quickly found fillings alone comes
+    first, as it varies more of the packing in as many steps; the second is
+    among all. Each stops when no packing can use fewer sequences, when all are
+    tried, or after SEARCH_STEPS.
     """
     total = sum(size * n for size, n in counts.items())
     fewest = -(-total // capacity)
     best: list[tuple[Filling, int]] = []
     best_count = None
-    steps = 0
 
-    def options(stock: dict[int, int]) -> list[tuple[Filling, int, int]]:
+    def opened() -> tuple[int, dict[int, int], list[int]]:
+        """The longest piece, and the stock and its lengths without it."""
         lengths = sorted(stock)
         longest = lengths[-1]
         rest = dict(stock)
@@ -99,48 +146,74 @@ def pack_lengths(counts: dict[int, int], capacity: int) -> list[tuple[Filling, i
         if not rest[longest]:
             del rest[longest]
             lengths.pop()
-        found = {}
-        for filling in completions(rest, lengths, capacity - longest):
-            whole = (longest, *filling)
-            uses = Counter(whole)
-            times = min(stock[size] // n for size, n in uses.items())
-            found.setdefault(whole, (whole, times, capacity - sum(whole)))
-        return sorted(found.values(), key=lambda o: o[2], reverse=True)  # the last is tried first
-
-    stock = {size: n for size, n in counts.items() if n}
-    path: list[tuple[Filling, int]] = []
-    used = waste = 0
-    trail = [options(stock)] if stock else []
-    while trail:
-        if not trail[-1] or best_count is not None and (steps > SEARCH_STEPS or best_count == fewest):
-            if best_count is not None and (steps > SEARCH_STEPS or best_count == fewest):
-                break
-            trail.pop()
-            if path:
-                filling, times = path.pop()
-                used -= times
-                waste -= times * (capacity - sum(filling))
-                for size in filling:
-                    stock[size] = stock.get(size, 0) + times
-            continue
-        filling, times, left = trail[-1].pop()
-        steps += best_count is not None
-        # The fewest sequences this branch can end with, given what it wastes.
-        if best_count is not None and -(-(total + waste + times * left) // capacity) >= best_count:
-            continue
-        for size in filling:
-            stock[size] -= times
-            if not stock[size]:
-                del stock[size]
-        path.append((filling, times))
-        used += times
-        waste += times * left
-        if stock:
-            trail.append(options(stock))
-        else:
-            if best_count is None or used < best_count:
-                best, best_count = list(path), used
-            trail.append([])
+        return longest, rest, lengths
+
+    def option(longest: int, filling: Filling) -> tuple[Filling, int, int]:
+        """A whole sequence, how often the stock allows it, and its waste."""
+        whole = (longest, *sorted(filling, reverse=True))
+        return whole, min(stock[size] // n for size, n in Counter(whole).items()), capacity - sum(whole)
+
+    def quick_options() -> list[tuple[Filling, int, int]]:
+        longest, rest, lengths = opened()
+        found = dict.fromkeys(option(longest, filling) for filling in completions(rest, lengths, capacity - longest))
+        return sorted(reversed(found), key=lambda o: o[2])
+
+    def beaten(more: int) -> bool:
+        """Whether a branch that wastes this much more cannot beat the best packing."""
+        return best_count is not None and -(-(total + waste + more) // capacity) >= best_count
+
+    def options() -> Iterator[tuple[Filling, int, int]]:
+        """What to try next. Whenever this resumes, the stock is as it was at its start."""
+        last = path[-1][0] if path else None  # more of it is a branch of its own
+        quick = quick_options()
+        yield from (o for o in quick if o[0] != last)
+        if not thorough:
+            return
+        tried = {o[0] for o in quick} | {last}
+        for fewer in (False, True):
+            longest, rest, lengths = opened()
+            for filling in all_completions(rest, lengths, capacity - longest):
+                whole, times, left = option(longest, filling)
+                if beaten(left):
+                    break
+                if fewer and whole != last:
+                    yield from ((whole, n, left) for n in range(times - 1, 0, -1))
+                elif not fewer and whole not in tried:
+                    yield whole, times, left
+
+    for thorough in (False, True):
+        stock = {size: n for size, n in counts.items() if n}
+        path: list[tuple[Filling, int]] = []
+        used = waste = steps = 0
+        trail = [options()] if stock else []
+        while trail and steps <= SEARCH_STEPS and best_count != fewest:
+            chosen = next(trail[-1], None)
+            if chosen is None:
+                trail.pop()
+                if path:
+                    filling, times = path.pop()
+                    used -= times
+                    waste -= times * (capacity - sum(filling))
+                    for size in filling:
+                        stock[size] = stock.get(size, 0) + times
+                continue
+            filling, times, left = chosen
+            steps += best_count is not None
+            if beaten(times * left):
+                continue
+            for size in filling:
+                stock[size] -= times
+                if not stock[size]:
+                    del stock[size]
+            path.append((filling, times))
+            used += times
+            waste += times * left
+            if stock:
+                trail.append(options())
+            else:
+                if best_count is None or used < best_count:
+                    best, best_count = list(path), used
+                trail.append(iter(()))
     return best
 
 

@@ -200,6 +200,24 @@ def test_packing(docs):
     assert len(sequences) <= len(rooms)
 
 
+def test_packing_of_few_pieces_is_the_best():
+    def fewest(pieces, rooms):
+        """Sequences of 20 for these pieces, all ways tried."""
+        if not pieces:
+            return len(rooms)
+        ways = [rooms[:k] + (room - pieces[0],) + rooms[k + 1 :] for k, room in enumerate(rooms) if room >= pieces[0]]
+        return min(fewest(pieces[1:], tuple(sorted(way))) for way in {*ways, (*rooms, 20 - pieces[0])})
+
+    count = lambda pieces, capacity: sum(times for _, times in packing.pack_lengths(Counter(pieces), capacity))
+    assert count([70, 45, 43, 29, 28, 28, 27, 10, 10, 10], 100) == 3
+    rng = random.Random(8)
+    for _ in range(150):
+        pieces = sorted((rng.choice([3, 4, 5, 6, 7, 8, 9, 11]) for _ in range(8)), reverse=True)
+        found = packing.pack_lengths(Counter(pieces), 20)
+        assert sorted((size for filling, times in found for size in filling * times), reverse=True) == pieces
+        assert count(pieces, 20) == fewest(pieces, ())
+
+
 def test_word_tokenizer_equals_the_library():
     tokenizer = Tokenizer.from_file(WORDS)
     with open(WORDS, encoding="utf-8") as file:
