@@ -14,7 +14,9 @@ import re
 from array import array
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
@@ -41,8 +43,11 @@ class Vocabulary:
         self.pieces = [model.id_to_piece(i) for i in ids]
         self.unknown = model.unk_id()
         self.bytes = {int(_BYTE.match(self.pieces[i])[1], 16): i for i in ids if model.is_byte(i)}
-        self.value = {i: b for b, i in self.bytes.items()}
+        value = {i: bytes([b]) for b, i in self.bytes.items()}
         self.special = {i for i in ids if model.is_control(i) or model.is_unknown(i)}
+        self.spelled = pa.array(
+            [b"" if i in self.special else value.get(i) or self.pieces[i].replace(MARK, " ").encode() for i in ids], pa.large_binary()
+        )
         plain = [i for i in ids if not (model.is_byte(i) or i in self.special or model.is_unused(i))]
         if ranked:
             total = math.log(sum(1 / (r + 1) for r in range(len(plain))))
@@ -93,16 +98,13 @@ class Vocabulary:
             before = word
         return out
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a token sequence; the first word's mark is dropped."""
-        if self.value.keys().isdisjoint(ids):
-            text = "".join(self.pieces[i] for i in ids if i not in self.special)
-        else:
-            text = b"".join(
-                bytes([self.value[i]]) if i in self.value else self.pieces[i].encode()
-                for i in ids if i not in self.special
-            ).decode(errors="replace")
-        return text.replace(MARK, " ").removeprefix(" ")
+    def decode(self, sequences: pa.ListArray) -> list[str]:
+        """The text of each token sequence; the first word's mark is dropped."""
+        parts = self.spelled.take(sequences.flatten())
+        ends = np.r_[0, np.cumsum(pc.binary_length(parts).to_numpy(zero_copy_only=False), dtype=np.int64)]
+        tokens = np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(sequences), 0).to_numpy(zero_copy_only=False), dtype=np.int64)]
+        data, limits = memoryview(parts.buffers()[2] or b""), ends[tokens].tolist()
+        return [str(data[i:j], "utf-8", "replace").removeprefix(" ") for i, j in zip(limits, limits[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -142,19 +144,19 @@ def encode(
 
 
 def decode(tokens: DataFrame, model_path: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
-    """Texts of token sequences: id, text. A null sequence gives an empty text."""
+    """Texts of token sequences: id, ids, text. A null sequence gives an empty text."""
     model_bytes = _read_bytes(model_path)
 
     def make():
         vocabulary = Vocabulary(model_bytes, ranked=False)
 
         def handle(batch: pa.RecordBatch) -> dict:
-            texts = [vocabulary.decode(ids.as_py() or []) for ids in batch.column("ids")]
-            return {"id": batch.column("id"), "text": texts}
+            ids = batch.column("ids")
+            return {"id": batch.column("id"), "ids": ids, "text": vocabulary.decode(ids)}
 
         return handle
 
     kind = tokens.schema[id_col].dataType.simpleString()
     return each_batch(
-        tokens.selectExpr(f"`{id_col}` as id", f"`{ids_col}` as ids"), make, f"id {kind}, text string"
-    ).withColumnRenamed("id", id_col)
+        tokens.selectExpr(f"`{id_col}` as id", f"`{ids_col}` as ids"), make, f"id {kind}, ids array<int>, text string"
+    ).withColumnsRenamed({"id": id_col, "ids": ids_col})

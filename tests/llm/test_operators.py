@@ -13,7 +13,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from shoplake.llm import (
-    byte_repeats, exact_dedup, language, ngram_join, packing, quality, repeats, sanitise, token_counts, unigram, word_repeats,
+    byte_repeats, exact_dedup, language, ngram_join, packing, quality, queries, repeats, sanitise, token_counts, unigram, word_repeats,
 )
 from shoplake.llm.word_tokenizer import token_ids, token_memo
 
@@ -93,6 +93,13 @@ def test_encoding_is_the_best_and_decodes(docs):
         assert array("i", ids).tolist() == model.nbest_encode(word, nbest_size=2)[0]
 
 
+def test_every_document_decodes_to_its_text(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    texts = {r.doc_id: (r.text or "").replace("▁", " ") for r in queries.documents(spark, folder).collect()}
+    found = queries.document_encoding(spark, folder, os.path.dirname(PIECES)).collect()
+    assert {r.doc_id: r.decoded_sha256 for r in found} == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in texts.items()}
+
+
 def test_exact_copies(docs):
     groups = {}
     for i, t, *_ in _rows():
