@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoplake.llm import (
     byte_repeats,
     exact_dedup,
+    filter_audit,
     language,
     ngram_join,
     packing,
@@ -96,3 +97,8 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 20-word sequences that occur earlier."""
     left = word_repeats.remove_repeated_words(documents(spark, data_dir))
     return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove per language, at each step of every order."""
+    return filter_audit.audit(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
