@@ -17,6 +17,7 @@ from shoplake.llm import (
     exact_dedup,
     filter_audit,
     language,
+    licenses,
     ngram_join,
     packing,
     quality,
@@ -102,3 +103,8 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five quality filters remove per language, at each step of every order."""
     return filter_audit.audit(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that every document names or quotes."""
+    return licenses.find_licenses(documents(spark, data_dir))
