@@ -291,7 +291,7 @@ def price_drift(purchases: DataFrame) -> DataFrame:
     before = F.lag(mean).over(Window.partitionBy("asin").orderBy("year"))
     return yearly.select(
         "asin", "year", "lines", "min_price", "max_price",
-        F.round(F.col("total") / F.col("lines"), 2).cast("decimal(14,2)").alias("avg_price"),
+        exact_mean_half_up(F.col("total"), F.col("lines")).alias("avg_price"),
         F.when(before != 0, 100 * (mean - before) / before).alias("change_pct"),
     )
 

@@ -234,10 +234,11 @@ def approx_daily_customers(purchases: DataFrame, log2_entries: int = 14) -> Data
 
     A sketch is exact until it holds 2 ** ``log2_entries`` customers; beyond
     that its relative standard error is about 1 / sqrt(2 ** log2_entries).
+    Sketches skip empty texts, so every id gets a prefix.
     """
     known = purchases.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
     return known.groupBy("order_date").agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", log2_entries)).cast("bigint").alias("customers"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("c"), "customer_id"), log2_entries)).cast("bigint").alias("customers"),
         F.count(F.lit(1)).alias("lines"),
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoplake.operators import lake, orders, quality
 from shoplake.session import cut_lineage, run_dir
 from shoplake.sources.sinks import (
-    in_partitions, read_if_exists, read_parquet, register_table, replace_partitions, write_partitioned,
+    in_partitions, outside_partitions, read_if_exists, read_parquet, register_table, replace_partitions, write_partitioned,
 )
 from shoplake.sources.tables import ddl_columns, ddl_of, read_purchases, read_table
 
@@ -118,38 +118,54 @@ def lake_table_refresh(spark, data_dir, out_dir: str | None = None):
     return lake.partition_counts(spark.table(name))
 
 
+def _last_number(spark: SparkSession, path: str) -> int:
+    """The highest stage number in a log of finished steps, 0 without any."""
+    log = read_if_exists(spark, path, "stage bigint")
+    return (log.agg(F.max("stage")).first()[0] or 0) if log is not None else 0
+
+
 def apply_order_changes(spark: SparkSession, lake_path: str, work_dir: str, cancelled: DataFrame,
                         purged: DataFrame) -> None:
     """Carry cancelled and purged orders (tables of order_id) into the lake.
 
     Only months holding a line to change are rewritten. Their new contents are
-    complete under ``work_dir`` before the lake is touched, so a run that died while
-    replacing months is finished from there by the next run with the same folder.
+    complete under ``work_dir`` before the lake is touched. If a run dies while it
+    replaces months, the next one with the same folder starts from those contents:
+    it adds the lines that syncs have appended meanwhile, applies the dead run's
+    changes together with its own, and replaces the months anew. This job and a sync
+    of the same lake must not run at the same time.
     """
-    staged, finished = f"{work_dir}/months", f"{work_dir}/finished"
-    runs = read_if_exists(spark, finished, "run bigint")
-    run = runs.agg(F.count(F.lit(1))).first()[0] if runs is not None else 0
-    ready = read_if_exists(spark, f"{staged}/{run}/ready", "months bigint")
-    if ready is None or ready.isEmpty():
-        lines = read_lake(spark, lake_path)
-        marks = cancelled.select("order_id", F.lit(False).alias("gone")).unionByName(
-            purged.select("order_id", F.lit(True).alias("gone"))).groupBy("order_id").agg(F.max("gone").alias("gone"))
-        marked = lines.join(marks, "order_id", "left")
-        stale = F.col("gone") | (F.col("gone").isNotNull() & (F.col("status") != orders.CANCELLED))
-        months = [tuple(r) for r in marked.where(stale).select(*lake.LAKE_PARTITIONS).distinct().collect()]
-        kept = in_partitions(marked, lake.LAKE_PARTITIONS, months).where(~F.coalesce("gone", F.lit(False)))
-        status = F.when(F.col("gone").isNotNull(), F.lit(orders.CANCELLED)).otherwise(F.col("status"))
-        write_partitioned(kept.withColumn("status", status).select(*[n for n, _ in LAKE_COLUMNS]),
-                          f"{staged}/{run}/lines", lake.LAKE_PARTITIONS)
-        empty = set(months) - {tuple(r) for r in kept.select(*lake.LAKE_PARTITIONS).distinct().collect()}
-        spark.createDataFrame([(y, m) for y, m in empty], "year int, month int").write.mode(
-            "overwrite").parquet(f"{staged}/{run}/emptied")
-        spark.createDataFrame([(len(months),)], "months bigint").write.mode("overwrite").parquet(
-            f"{staged}/{run}/ready")
-    new = read_parquet(spark, f"{staged}/{run}/lines", LAKE_TABLE_SCHEMA)
-    replace_partitions(new, lake_path, lake.LAKE_PARTITIONS,
-                       [tuple(r) for r in read_parquet(spark, f"{staged}/{run}/emptied").collect()])
-    spark.createDataFrame([(run,)], "run bigint").write.mode("append").parquet(finished)
+    last = _last_number(spark, f"{work_dir}/ready")
+    stage = f"{work_dir}/stage-{last + 1}"
+    marks = cancelled.select("order_id", F.lit(False).alias("gone")).unionByName(
+        purged.select("order_id", F.lit(True).alias("gone")))
+    lines, unfinished = read_lake(spark, lake_path), []
+    if last > _last_number(spark, f"{work_dir}/finished"):
+        dead = f"{work_dir}/stage-{last}"
+        unfinished = [tuple(r) for r in read_parquet(spark, f"{dead}/months").collect()]
+        staged = read_parquet(spark, f"{dead}/lines", LAKE_TABLE_SCHEMA).select(lines.columns)
+        appended = in_partitions(lines, lake.LAKE_PARTITIONS, unfinished).join(
+            staged.select("order_item_id"), "order_item_id", "left_anti").select(lines.columns)
+        lines = outside_partitions(lines, lake.LAKE_PARTITIONS, unfinished).union(staged).union(appended)
+        marks = marks.union(read_parquet(spark, f"{dead}/marks"))
+    marks.groupBy("order_id").agg(F.max("gone").alias("gone")).write.mode("overwrite").parquet(f"{stage}/marks")
+    marked = lines.join(read_parquet(spark, f"{stage}/marks"), "order_id", "left")
+    stale = F.col("gone") | (F.col("gone").isNotNull() & ~F.col("status").eqNullSafe(orders.CANCELLED))
+    months = {tuple(r) for r in marked.where(stale).select(*lake.LAKE_PARTITIONS).distinct().collect()}
+    months |= set(unfinished)
+    if not months:
+        return
+    kept = in_partitions(marked, lake.LAKE_PARTITIONS, list(months)).where(~F.coalesce("gone", F.lit(False)))
+    status = F.when(F.col("gone").isNotNull(), F.lit(orders.CANCELLED)).otherwise(F.col("status"))
+    write_partitioned(kept.withColumn("status", status).select(*[n for n, _ in LAKE_COLUMNS]),
+                      f"{stage}/lines", lake.LAKE_PARTITIONS)
+    spark.createDataFrame(list(months), "year int, month int").write.mode("overwrite").parquet(f"{stage}/months")
+    done = spark.createDataFrame([(last + 1,)], "stage bigint")
+    done.write.mode("append").parquet(f"{work_dir}/ready")
+    new = read_parquet(spark, f"{stage}/lines", LAKE_TABLE_SCHEMA)
+    left = {tuple(r) for r in new.select(*lake.LAKE_PARTITIONS).distinct().collect()}
+    replace_partitions(new, lake_path, lake.LAKE_PARTITIONS, months - left)
+    done.write.mode("append").parquet(f"{work_dir}/finished")
 
 
 def order_lake_changes(spark, data_dir, out_dir: str | None = None):

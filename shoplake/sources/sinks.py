@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -42,19 +42,28 @@ def partition_folder(path: str, values: dict) -> str:
                              for k, v in values.items())])
 
 
-def in_partitions(df: DataFrame, keys: list[str], values: list[tuple]) -> DataFrame:
-    """Rows whose partition columns equal one of ``values`` (nulls match nulls).
-
-    The condition is a disjunction of literals on partition columns, so the
-    Parquet reader skips every other folder.
-    """
+def _in_partitions(keys: list[str], values: list[tuple]) -> Column:
     cond = F.lit(False)
     for v in values:
         one = F.lit(True)
         for k, x in zip(keys, v):
             one = one & (F.col(k).isNull() if x is None else (F.col(k) == F.lit(x)))
         cond = cond | one
-    return df.where(cond)
+    return cond
+
+
+def in_partitions(df: DataFrame, keys: list[str], values: list[tuple]) -> DataFrame:
+    """Rows whose partition columns equal one of ``values`` (nulls match nulls).
+
+    The condition is a disjunction of literals on partition columns, so the
+    Parquet reader skips every other folder.
+    """
+    return df.where(_in_partitions(keys, values))
+
+
+def outside_partitions(df: DataFrame, keys: list[str], values: list[tuple]) -> DataFrame:
+    """All rows that ``in_partitions`` leaves out."""
+    return df.where(~F.coalesce(_in_partitions(keys, values), F.lit(False)))
 
 
 def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -41,6 +41,17 @@ def test_daily_customers_are_exact_for_ordinary_days(spark):
     assert {(r.customers, r.lines) for r in marts.approx_daily_customers(rows).collect()} == {(1500, 3000)}
 
 
+def test_an_empty_customer_id_is_a_customer(spark):
+    rows = spark.sql("SELECT date'2024-01-01' order_date, id customer_id FROM VALUES (''), ('a'), ('b'), ('a'), (null) AS t(id)")
+    assert [(r.customers, r.lines) for r in marts.approx_daily_customers(rows).collect()] == [(3, 4)]
+
+
+def test_mean_prices_are_rounded_once(spark):
+    # 99.99 over 20,001 lines is just below half a cent a line.
+    rows = spark.range(20_001).selectExpr("date'2024-01-01' order_date", "'A' asin", "cast(if(id < 9999, 0.01, 0) as decimal(10,2)) unit_price")
+    assert [str(r.avg_price) for r in catalog.price_drift(rows).collect()] == ["0.00"]
+
+
 def test_a_large_month_is_written_as_several_files(spark, scratch):
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     spark.conf.set(size, "64k")
