@@ -1,25 +1,24 @@
 """Streaming jobs: latency per minute, daily sales, checkout-to-lake and live carts.
 
-Each job logs what a batch changed under the partitions it concerns and then
-rebuilds only those partitions of its table from their log. A replayed batch writes
+Each job but the last logs what a batch changed under the partitions it concerns and
+then rebuilds only those partitions of its table from their log. A replayed batch writes
 the same log folders again, so nothing counts twice across restarts. Jobs with large
 state run best with the RocksDB state store.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions import carts as rules
 from shoplake.operators import carts, checkout, enrich
 from shoplake.sources.sinks import (
-    in_partitions, partition_folder, read_if_exists, read_parquet, replace_partitions,
+    in_partitions, partition_folder, read_if_exists, replace_partitions,
 )
 from shoplake.sources.tables import SCHEMAS
+from shoplake.streaming.live_carts import EMITTED, live_carts
 
 
 def read_stream(spark: SparkSession, path: str, table: str,
@@ -206,60 +205,33 @@ def run_order_requests(spark: SparkSession, source: str, work_dir: str,
 
 
 # ---------------------------------------------------------------------------
-# Live carts: log commands by user group; replay only the users a batch touches.
+# Live carts: keyed state with timers.
 
-USER_GROUPS = 64
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def run_cart_state(spark: SparkSession, source: str, work_dir: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Emit each changed and each expired cart with every batch; return the last of each user.
+    """Emit each changed and each expired cart; return the last cart emitted for each user.
 
-    A batch replays the users it holds commands of from all their logged commands,
-    since commands may arrive late and out of order. Other users' carts are emitted
-    once more, empty, when the newest command time seen passes their expiry.
-    ``emitted`` under the work folder holds the carts of every batch.
+    ``emitted`` under the work folder holds the carts of every batch. A batch that is
+    repeated after a failure writes its folder again. Keyed state needs the RocksDB store.
     """
-    emitted_path, times_path = f"{work_dir}/emitted", f"{work_dir}/times"
-    ttl = dt.timedelta(hours=rules.TTL_HOURS)
-    cart_schema = spark.createDataFrame([], carts.CART_SCHEMA).schema
-
-    def expired(before: dt.datetime, until: dt.datetime, batch_id: int) -> DataFrame:
-        """Users whose last emitted cart expired after ``before`` and by ``until``."""
-        log = read_parquet(spark, emitted_path, f"{carts.CART_SCHEMA}, batch_id bigint")
-        log = log.where(F.col("batch_id") < batch_id)
-        end = F.lit(until - ttl).cast("timestamp_ntz")
-        due = log.where((F.col("updatedAt") > F.lit(before - ttl).cast("timestamp_ntz"))
-                        & (F.col("updatedAt") <= end))
-        first = due.agg(F.min("batch_id")).first()[0]
-        last = log.where(F.col("batch_id") >= F.lit(first)).groupBy("user_id").agg(
-            F.max_by("updatedAt", "batch_id").alias("updated"))
-        return last.where(F.col("updated") <= end).select("user_id")
+    emitted = f"{work_dir}/emitted"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        until = batch.agg(F.max("ts")).first()[0]
-        before = read_parquet(spark, f"{times_path}/{batch_id - 1}").first()[0] if batch_id else None
-        until = max(t for t in (until, before) if t is not None)
-        spark.createDataFrame([(until,)], "until timestamp_ntz").write.mode("overwrite").parquet(
-            f"{times_path}/{batch_id}")
-        changes = batch.where(F.col("action") != "get").withColumn(
-            "user_group", F.pmod(F.hash("user_id"), F.lit(USER_GROUPS)))
-        log = _log_batch(changes, f"{work_dir}/commands", ["user_group"], f"{batch_id}")
-        users = changes.select("user_id").distinct()
-        mine = carts.distinct_events(log.join(users, "user_id", "left_semi"))
-        out = carts.last_emitted(carts.segments(mine), F.lit(until).cast("timestamp_ntz"))
-        if before is not None:
-            gone = expired(before, until, batch_id).join(users, "user_id", "left_anti")
-            out = out.unionByName(gone.select(
-                "user_id", rules.empty_items().alias("items"), F.lit(0).cast("bigint").alias("totalItems"),
-                F.lit(0).cast("decimal(38,2)").alias("totalPrice"),
-                F.lit(None).cast("timestamp_ntz").alias("updatedAt")))
-        out.write.mode("overwrite").parquet(f"{emitted_path}/batch_id={batch_id}")
-
-    stream = read_stream(spark, source, "cart_events", max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(write), f"{work_dir}/_checkpoint")
-    found = read_if_exists(spark, emitted_path, f"{carts.CART_SCHEMA}, batch_id bigint")
+        batch.write.mode("overwrite").parquet(f"{emitted}/batch_id={batch_id}")
+
+    stream = live_carts(read_stream(spark, source, "cart_events", max_files_per_trigger))
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        _run(stream.writeStream.outputMode("update").foreachBatch(write), f"{work_dir}/_checkpoint")
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    columns = spark.createDataFrame([], carts.CART_SCHEMA).columns
+    found = read_if_exists(spark, emitted, EMITTED)
     if found is None:
-        return spark.createDataFrame([], cart_schema)
-    return found.groupBy("user_id").agg(
-        F.max_by(F.struct(*cart_schema.names[1:]), "batch_id").alias("x")).select("user_id", "x.*")
+        return spark.createDataFrame([], carts.CART_SCHEMA)
+    return found.groupBy("user_id").agg(F.max_by(F.struct(*columns[1:]), "place").alias("x")).select("user_id", "x.*")

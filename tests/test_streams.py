@@ -94,10 +94,12 @@ def test_late_earliest_copy_moves_the_request(spark, scratch):
 
 def test_carts_are_emitted_when_they_change_and_expire(spark, scratch):
     src, work = f"{scratch}/src", f"{scratch}/work"
-    start = dt.datetime(2024, 1, 1)
+    start, seen = dt.datetime(2024, 1, 1), set()
+    wanted = [{(1, 1)}, {(2, 1)}, {(1, 0), (3, 1)}]
     for n, (user, hour) in enumerate([(1, 0), (2, 5), (3, 25)]):
         event = (n, start + dt.timedelta(hours=hour), user, "add", "A1", "Lamp", D("2.00"), None, 1)
         spark.createDataFrame([event], SCHEMAS["cart_events"]).write.mode("append").parquet(src)
         jobs.run_cart_state(spark, src, work)
-    emitted = spark.read.parquet(f"{work}/emitted").select("batch_id", "user_id", "totalItems").collect()
-    assert sorted(tuple(r) for r in emitted) == [(0, 1, 1), (1, 2, 1), (2, 1, 0), (2, 3, 1)]
+        emitted = {tuple(r) for r in spark.read.parquet(f"{work}/emitted").select("user_id", "totalItems", "place").collect()}
+        assert {r[:2] for r in emitted - seen} == wanted[n]
+        seen = emitted
