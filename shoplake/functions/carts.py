@@ -1,11 +1,8 @@
-"""The cart rules as one fold step over Spark columns.
+"""The cart rules as column expressions.
 
 The shop's cart service applies commands one by one to a per-user cart that
-vanishes 24 hours after its last successful change. ``fold_step`` is that
-rule as a Spark expression, so a whole sequence of commands is replayed by
-the built-in ``aggregate`` higher-order function inside the JVM.
+vanishes 24 hours after its last successful change.
 
-Rules:
   add     refused when asin or title is null or empty, or price is null or 0;
           a new asin is appended (quantity 1 when null, addedAt = ts); a known
           asin adds the quantity and keeps its first price, title, image, time.
@@ -24,16 +21,26 @@ from pyspark.sql import functions as F
 ITEM_TYPE = ("struct<asin:string,title:string,price:decimal(10,2),image:string,"
              "quantity:int,addedAt:timestamp_ntz>")
 ITEMS_TYPE = f"array<{ITEM_TYPE}>"
-EXPIRED_TYPE = ("array<struct<expired_at:timestamp_ntz,lines:int,total_items:bigint,"
-                "total_price:decimal(38,2)>>")
 TTL_HOURS = 24
-# (action, reason) of each refusal counter kept in the fold state.
-REFUSALS = [
-    ("add", "invalid_item", "add_invalid"),
-    ("update", "missing_field", "update_missing"),
-    ("update", "not_in_cart", "update_absent"),
-    ("remove", "not_in_cart", "remove_absent"),
-]
+
+# What a command does to its product's line, whatever the cart holds: ADD leaves one,
+# DROP leaves none, SET needs one. CLEAR empties the cart.
+ADD, SET, DROP, CLEAR = "add", "set", "drop", "clear"
+# Commands that are refused whatever the cart holds.
+INVALID_ITEM, MISSING_FIELD = "invalid_item", "missing_field"
+NOT_IN_CART = "not_in_cart"
+
+
+def effect() -> Column:
+    """What a command does, from its columns alone; null for reads."""
+    action, asin, quantity = F.col("action"), F.col("asin"), F.col("quantity")
+    whole = F.coalesce((asin != "") & (F.col("title") != "") & (F.col("price") != 0), F.lit(False))
+    return (
+        F.when(action == "add", F.when(whole, ADD).otherwise(INVALID_ITEM))
+        .when(action == "update", F.when(asin.isNull() | quantity.isNull(), MISSING_FIELD).when(quantity <= 0, DROP).otherwise(SET))
+        .when(action == "remove", DROP)
+        .when(action == "clear", CLEAR)
+    )
 
 
 def empty_items() -> Column:
@@ -53,85 +60,3 @@ def total_price(items: Column) -> Column:
 
 def expires_at(updated: Column, ttl_hours: int) -> Column:
     return F.timestamp_add("HOUR", F.lit(ttl_hours), updated)
-
-
-def expiry_record(items: Column, updated: Column, ttl_hours: int) -> Column:
-    return F.struct(
-        expires_at(updated, ttl_hours).alias("expired_at"),
-        F.size(items).cast("int").alias("lines"),
-        total_items(items).alias("total_items"),
-        total_price(items).alias("total_price"),
-    )
-
-
-def initial_state() -> Column:
-    zero = F.lit(0).cast("bigint")
-    return F.struct(
-        empty_items().alias("items"),
-        F.lit(None).cast("timestamp_ntz").alias("updated"),
-        F.array().cast(EXPIRED_TYPE).alias("expired"),
-        *[zero.alias(c) for _, _, c in REFUSALS],
-        F.lit(False).alias("touched"),
-    )
-
-
-def fold_step(acc: Column, e: Column, ttl_hours: int = TTL_HOURS) -> Column:
-    """State after applying command ``e`` to state ``acc``."""
-    t, action, asin, q = e["ts"], e["action"], e["asin"], e["quantity"]
-    # Expiry is checked before every command.
-    upd0, items0 = acc["updated"], acc["items"]
-    expired_now = F.coalesce(upd0.isNotNull() & (t >= expires_at(upd0, ttl_hours)), F.lit(False))
-    expired = F.when(expired_now & (F.size(items0) > 0),
-                     F.array_append(acc["expired"], expiry_record(items0, upd0, ttl_hours))
-                     ).otherwise(acc["expired"])
-    items = F.when(expired_now, empty_items()).otherwise(items0)
-    updated = F.when(expired_now, F.lit(None).cast("timestamp_ntz")).otherwise(upd0)
-
-    def yes(c: Column) -> Column:
-        return F.coalesce(c, F.lit(False))
-
-    in_cart = yes(F.exists(items, lambda i: i["asin"] == asin))
-    is_add, is_update = action == "add", action == "update"
-    is_remove, is_clear = action == "remove", action == "clear"
-    add_ok = yes((asin != "") & (e["title"] != "") & (e["price"] != 0))
-    update_missing = asin.isNull() | q.isNull()
-    add_qty = F.coalesce(q, F.lit(1))
-
-    added = F.when(
-        in_cart,
-        F.transform(items, lambda i: F.when(i["asin"] == asin,
-                                            i.withField("quantity", i["quantity"] + add_qty)
-                                            ).otherwise(i)),
-    ).otherwise(F.array_append(items, F.struct(
-        asin.alias("asin"), e["title"].alias("title"), e["price"].alias("price"),
-        e["image"].alias("image"), add_qty.alias("quantity"), t.alias("addedAt"),
-    ).cast(ITEM_TYPE)))
-    without = F.filter(items, lambda i: i["asin"] != asin)
-    set_qty = F.when(yes(q <= 0), without).otherwise(
-        F.transform(items, lambda i: F.when(i["asin"] == asin, i.withField("quantity", q)).otherwise(i))
-    )
-
-    add_done = yes(is_add) & add_ok
-    update_done = yes(is_update) & ~update_missing & in_cart
-    remove_done = yes(is_remove) & in_cart
-    success = add_done | update_done | remove_done
-    cleared = yes(is_clear)
-
-    new_items = (F.when(add_done, added).when(update_done, set_qty).when(remove_done, without)
-                 .when(cleared, empty_items()).otherwise(items))
-    new_updated = (F.when(success, t).when(cleared, F.lit(None).cast("timestamp_ntz"))
-                   .otherwise(updated))
-    refused = {
-        "add_invalid": yes(is_add) & ~add_ok,
-        "update_missing": yes(is_update) & update_missing,
-        "update_absent": yes(is_update) & ~update_missing & ~in_cart,
-        "remove_absent": yes(is_remove) & ~in_cart,
-    }
-    return F.struct(
-        new_items.alias("items"),
-        new_updated.alias("updated"),
-        expired.alias("expired"),
-        *[(acc[c] + F.when(refused[c], 1).otherwise(0)).cast("bigint").alias(c)
-          for _, _, c in REFUSALS],
-        (acc["touched"] | success | cleared).alias("touched"),
-    )

@@ -30,3 +30,9 @@ def expired_carts(spark, data_dir, as_of=REPORT_AS_OF):
 
 def cart_command_rejections(spark, data_dir, as_of=REPORT_AS_OF):
     return carts.command_rejections(_folded(spark, data_dir, as_of))
+
+
+def cart_funnel_daily(spark, data_dir):
+    """Carts begun, checked out and abandoned per day, over the whole command log."""
+    judged = carts.segments(carts.distinct_events(read_table(spark, data_dir, "cart_events")))
+    return carts.funnel(judged, read_table(spark, data_dir, "cart_checkouts"))

@@ -45,3 +45,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` into the shared folder and return it as read back.
+
+    Cuts the lineage like ``cut_lineage``, but computes ``df`` only once and keeps
+    its columns apart, so that later steps read only those they need.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

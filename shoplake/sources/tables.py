@@ -76,6 +76,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("request_id", T.StringType()), ("user_id", T.LongType()),
         ("ts", TS), ("body", T.StringType()),
     ),
+    "cart_checkouts": _schema(
+        ("checkout_id", T.LongType()), ("ts", TS), ("user_id", T.LongType()),
+        ("clear_event_id", T.LongType()), ("status_code", T.IntegerType()),
+    ),
     "cart_events": _schema(
         ("event_id", T.LongType()), ("ts", TS), ("user_id", T.LongType()),
         ("action", T.StringType()), ("asin", T.StringType()),

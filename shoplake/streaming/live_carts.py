@@ -67,9 +67,7 @@ def apply(cart: Cart, command: tuple, lifetime: dt.timedelta) -> tuple[Cart, boo
 
 def matters() -> Column:
     """The commands that can change a cart: neither reads nor malformed ones."""
-    valid_add = (F.col("action") == "add") & (F.col("asin") != "") & (F.col("title") != "") & (F.col("price") != 0)
-    valid_change = ((F.col("action") == "remove") | ((F.col("action") == "update") & F.col("quantity").isNotNull())) & F.col("asin").isNotNull()
-    return F.coalesce(valid_add | valid_change | (F.col("action") == "clear"), F.lit(False))
+    return F.coalesce(rules.effect().isin(rules.ADD, rules.SET, rules.DROP, rules.CLEAR), F.lit(False))
 
 
 class LiveCarts(StatefulProcessor):

@@ -100,3 +100,38 @@ def replay(events, as_of=None):
             else:
                 emitted[user] = (its, upd)
     return carts, expired, dict(refusals), emitted, max_ts
+
+
+def funnel(events, checkouts):
+    """Per day: [adds, carts begun, carts checked out], by walking each user's commands.
+
+    checkouts: dicts with status_code and clear_event_id.
+    """
+    paid = {c["clear_event_id"] for c in checkouts if c["status_code"] == 201}
+    per_user, days = defaultdict(dict), defaultdict(lambda: [0, 0, 0])
+    for e in events:
+        per_user[e["user_id"]][e["event_id"]] = e
+    for evs in per_user.values():
+        held, updated, begun = set(), None, None
+        for e in sorted(evs.values(), key=lambda e: (e["ts"], e["event_id"])):
+            if updated is not None and e["ts"] >= updated + TTL:
+                held, updated = set(), None
+            a, asin, q = e["action"], e["asin"], e["quantity"]
+            if a == "add" and asin and e["title"] and e["price"]:
+                days[e["ts"].date()][0] += 1
+                if not held:
+                    begun = e["ts"].date()
+                    days[begun][1] += 1
+                held.add(asin)
+            elif a == "clear":
+                if held and e["event_id"] in paid:
+                    days[begun][2] += 1
+                held, updated = set(), None
+                continue
+            elif asin in held and (a == "remove" or (a == "update" and q is not None)):
+                if a == "remove" or q <= 0:
+                    held.discard(asin)
+            else:
+                continue
+            updated = e["ts"]
+    return dict(days)

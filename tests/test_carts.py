@@ -4,18 +4,20 @@ import datetime as dt
 from decimal import Decimal as D
 
 import cart_model
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoplake.operators import carts
+from shoplake.plans import carts as plans
 from shoplake.sources.tables import SCHEMAS, read_table
 
 AS_OF = dt.datetime(2024, 4, 1)
 
 
-def _spark_results(events_df, as_of):
-    folded = carts.replay(events_df, as_of).persist()
+def _spark_results(events_df, as_of, busy=carts.BUSY):
+    folded = carts.replay(events_df, as_of, busy=busy).persist()
     got = {r.user_id: ([i.asDict() for i in r["items"]], r.updatedAt)
            for r in carts.carts_at(folded, as_of).collect()}
     exp = sorted(tuple(r) for r in carts.expired_carts(folded, as_of).collect())
@@ -23,10 +25,10 @@ def _spark_results(events_df, as_of):
     return got, exp, ref
 
 
-def _check(spark, events_df, as_of):
+def _check(spark, events_df, as_of, busy=carts.BUSY):
     rows = [r.asDict() for r in events_df.collect()]
     m_carts, m_exp, m_ref, _, _ = cart_model.replay(rows, as_of)
-    got, exp, ref = _spark_results(events_df, as_of)
+    got, exp, ref = _spark_results(events_df, as_of, busy)
     assert got == m_carts
     assert exp == sorted(m_exp)
     assert ref == m_ref
@@ -67,6 +69,35 @@ def test_hand_worked_cart(spark):
     _check(spark, df, h(30))
 
 
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_funnel_matches_model(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    events, checkouts = ([r.asDict() for r in read_table(spark, folder, t).collect()] for t in ("cart_events", "cart_checkouts"))
+    want = {day: (*n, 1 - n[2] / n[1] if n[1] else None) for day, n in cart_model.funnel(events, checkouts).items()}
+    assert any(n[2] for n in want.values())
+    assert {r.day: tuple(r)[1:] for r in plans.cart_funnel_daily(spark, folder).collect()} == want
+
+
+def test_a_busy_user_is_spread_over_days(spark):
+    # One user, 90 days, a command every two minutes, never silent and never cleared.
+    rows = spark.range(65_000).selectExpr(
+        "id event_id", "timestampadd(MINUTE, id * 2, timestamp_ntz'2024-01-01') ts", "1L user_id",
+        "case when id % 50 = 7 then 'remove' when id % 3 = 1 then 'update' else 'add' end action", "concat('P', id % 7) asin",
+        "'T' title", "cast(1 as decimal(10,2)) price", "cast(null as string) image", "cast(id % 5 + 1 as int) quantity").persist()
+    judged = carts.replay(rows, AS_OF)
+    want = cart_model.replay([r.asDict() for r in rows.collect()], AS_OF)[0][1]
+    got = carts.carts_at(judged, AS_OF).first()
+    assert ([i.asDict() for i in got["items"]], got.updatedAt) == want
+    # Small tasks would be joined here, although they need not run together.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = carts.with_earlier(judged, ["user_id"], n=(F.max, F.col("event_id"))).groupBy(F.spark_partition_id()).agg(F.count("n").alias("rows"))
+        assert max(r.rows for r in tasks.collect()) < 30_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rows.unpersist()
+
+
 ACTIONS = st.sampled_from(["add", "add", "update", "remove", "clear", "get"])
 
 
@@ -81,4 +112,4 @@ def test_random_command_logs_match_model(spark, cmds):
           for k, (t, u, a, asin, price, q) in enumerate(cmds)]
     ev += ev[::5]  # repeated deliveries are identical copies
     df = spark.createDataFrame(ev, SCHEMAS["cart_events"])
-    _check(spark, df, base + dt.timedelta(hours=100))
+    _check(spark, df, base + dt.timedelta(hours=100), busy=8)  # judges some users by day
