@@ -29,9 +29,17 @@ UNDETERMINED = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
+def _words(text: str) -> list[str]:
+    """The runs of letters in a text. The pattern takes signs such as ½ for letters, too."""
+    words = _LETTERS.findall(text)
+    if all(map(str.isalpha, words)):
+        return words
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+
+
 def ngram_counts(text: str) -> np.ndarray | None:
     """Counts per bucket of the 1- to 3-grams of a text's words; None without letters."""
-    words = _LETTERS.findall(text.lower())
+    words = _words(text.lower())
     if not words:
         return None
     codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32)

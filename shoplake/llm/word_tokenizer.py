@@ -24,8 +24,9 @@ _END = "</w>"
 #: Stands for the end of a word in merges; no plain word holds it.
 _MARK = "\0"
 _PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
-#: A comma or full stop after a word and before a space, which the tokenizer splits off anyway.
-_CLOSING = re.compile(r"(?<=[^\W\d_])([.,])(?=[ \n]|\Z)")
+#: A comma or full stop after a plain word and before a space, which the tokenizer splits off anyway.
+#: Some other letters end in a mark once they are normalised, and the tokenizer joins marks and stops.
+_CLOSING = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])([.,])(?=[ \n]|\Z)")
 
 
 def _byte_names() -> dict[str, int]:

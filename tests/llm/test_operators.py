@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplake.llm import (
@@ -235,6 +236,15 @@ def test_word_tokenizer_equals_the_library():
         assert array("I", token_ids(text, memo)).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_stops_after_every_letter():
+    tokenizer = Tokenizer.from_file(WORDS)
+    with open(WORDS, encoding="utf-8") as file:
+        memo = token_memo(file.read())
+    texts = [f"{chr(c)}{stop}" for c in range(0x110000) if chr(c).isalnum() for stop in ".,"]
+    wanted = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [t for t, w in zip(texts, wanted, strict=True) if array("I", token_ids(t, memo)).tolist() != w.ids] == []
+
+
 def test_quality_counts(docs):
     texts = {i: t or "" for i, t, *_ in _rows()}
     for r in quality.judge(docs).collect():
@@ -313,3 +323,11 @@ def test_language_on_held_out_documents(spark, data_root):
     profiles = language.learn_profiles(docs.filter("doc_id % 5 != 0"))
     found = language.identify(docs.filter("doc_id % 5 = 0"), profiles).join(docs.select("doc_id", "lang"), "doc_id")
     assert found.filter("lang_pred = lang").count() >= 0.97 * found.filter("lang is not null").count()
+
+
+def test_texts_without_letters_have_no_language(spark):
+    learned = spark.createDataFrame([("the river and the stone", "en"), ("der Fluss und der Stein", "de")], "text string, lang string")
+    texts = {"½": "und", "² ③ Ⅷ": "und", "1, 2 _": "und", "": "und", "½the²river": "en"}
+    found = language.identify(spark.createDataFrame([(t,) for t in texts], "doc_id string").withColumn("text", F.col("doc_id")),
+                              language.learn_profiles(learned))
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == texts
