@@ -12,12 +12,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from shoplake.operators import carts, checkout, enrich
 from shoplake.sources.sinks import (
     in_partitions, partition_folder, read_if_exists, replace_partitions,
 )
 from shoplake.sources.tables import SCHEMAS
+from shoplake.streaming.first_copies import first_copies
 from shoplake.streaming.live_carts import EMITTED, live_carts
 
 
@@ -38,13 +40,23 @@ def read_stream(spark: SparkSession, path: str, table: str,
     return reader.parquet(path)
 
 
-def _run(query_builder, checkpoint: str, available_now: bool = True):
-    writer = query_builder.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    q = writer.start()
-    if available_now:
-        q.awaitTermination()
-    return q
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process all files that are there."""
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+def _run_keyed(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    """The same for streams with keyed state, which needs the RocksDB store."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        _run(writer, checkpoint)
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def _log_batch(changes: DataFrame, path: str, keys: list[str], batch: str) -> DataFrame:
@@ -172,21 +184,18 @@ def run_order_requests(spark: SparkSession, source: str, work_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the lines of accepted requests in the lake; rebuild the months a batch touches.
 
-    The stream's state holds each request's earliest copy and the months its copies
-    fell in. A changed request is logged under all these months, so a month's log
-    always knows whether an earlier copy has moved the request to another month.
+    The stream's state holds the time of each request's earliest copy; bodies stand
+    in the log alone. A request that moves to an earlier month is logged under both
+    months, so a month's log always knows which requests have left it.
     """
     lake_path = f"{work_dir}/lake"
-    copies = read_stream(spark, source, "order_requests", max_files_per_trigger)
-    requests = copies.groupBy("request_id").agg(
-        F.min_by("user_id", "ts").alias("user_id"), F.min_by("body", "ts").alias("body"),
-        F.min("ts").alias("earliest"),
-        F.collect_set(F.struct(F.year("ts").alias("year"), F.month("ts").alias("month"))).alias("months"),
-    )
+    requests = first_copies(read_stream(spark, source, "order_requests", max_files_per_trigger))
+    months = F.array_distinct(F.transform(
+        F.array_compact(F.array("ts", "moved_from")), lambda t: F.struct(F.year(t).alias("year"), F.month(t).alias("month"))))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.select("request_id", "user_id", F.col("earliest").alias("ts"), "body",
-                               F.size("months").alias("n_months"), F.inline("months")).persist()
+        changes = batch.select("request_id", "user_id", "ts", "body", F.size(months).alias("n_months"),
+                               F.inline(months)).persist()
         log = _log_batch(changes, f"{work_dir}/requests", MONTH, f"{batch_id}")
         touched = {tuple(r) for r in changes.select(*MONTH).distinct().collect()}
         lines = checkout.stream_lines(checkout.parsed_requests(checkout.distinct_requests(log)))
@@ -198,7 +207,7 @@ def run_order_requests(spark: SparkSession, source: str, work_dir: str,
         replace_partitions(lines, lake_path, MONTH, emptied)
         changes.unpersist()
 
-    _run(requests.writeStream.outputMode("update").foreachBatch(write), f"{work_dir}/_checkpoint")
+    _run_keyed(spark, requests.writeStream.outputMode("update").foreachBatch(write), f"{work_dir}/_checkpoint")
     empty = spark.createDataFrame([], checkout.STREAM_LINE_SCHEMA)
     found = read_if_exists(spark, lake_path, empty.schema)
     return empty if found is None else found.select(*empty.columns)
@@ -207,16 +216,13 @@ def run_order_requests(spark: SparkSession, source: str, work_dir: str,
 # ---------------------------------------------------------------------------
 # Live carts: keyed state with timers.
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def run_cart_state(spark: SparkSession, source: str, work_dir: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Emit each changed and each expired cart; return the last cart emitted for each user.
 
     ``emitted`` under the work folder holds the carts of every batch. A batch that is
-    repeated after a failure writes its folder again. Keyed state needs the RocksDB store.
+    repeated after a failure writes its folder again.
     """
     emitted = f"{work_dir}/emitted"
 
@@ -224,12 +230,7 @@ def run_cart_state(spark: SparkSession, source: str, work_dir: str,
         batch.write.mode("overwrite").parquet(f"{emitted}/batch_id={batch_id}")
 
     stream = live_carts(read_stream(spark, source, "cart_events", max_files_per_trigger))
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        _run(stream.writeStream.outputMode("update").foreachBatch(write), f"{work_dir}/_checkpoint")
-    finally:
-        spark.conf.set(STATE_STORE, before)
+    _run_keyed(spark, stream.writeStream.outputMode("update").foreachBatch(write), f"{work_dir}/_checkpoint")
     columns = spark.createDataFrame([], carts.CART_SCHEMA).columns
     found = read_if_exists(spark, emitted, EMITTED)
     if found is None:
