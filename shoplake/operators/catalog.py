@@ -74,8 +74,7 @@ def products_from_lines(latest: DataFrame, built_at: Column, image_base: str = I
     )
     numbered = positions(rows, [F.col("asin").asc()], position_col="product_id")
     return numbered.select(
-        F.col("product_id").cast("bigint").alias("product_id"),
-        "asin", "title", "category_id", "base_price", "image_url", "description",
+        "product_id", "asin", "title", "category_id", "base_price", "image_url", "description",
         "is_available", "created_at",
     )
 
@@ -203,7 +202,7 @@ def category_pages(products: DataFrame, limit: int = 20) -> DataFrame:
     rows = products.where(_available()).select("asin", "category_id", "title")
     numbered = positions(rows, [F.col("title").asc(), F.col("asin").asc()], group=["category_id"])
     return numbered.select(
-        "asin", "category_id", "position",
+        "asin", "category_id", F.col("position").cast("int").alias("position"),
         F.ceil(F.col("position") / F.lit(limit)).cast("int").alias("page"),
     )
 

@@ -62,6 +62,6 @@ def positions(
     join_on = [F.col(_PID) == F.col("_opid")] + [F.col(g).eqNullSafe(F.col(ren[g])) for g in group]
     out = ranged.join(offsets, join_on, "inner").withColumn(
         position_col,
-        (F.col("_offset") + F.col(_LOCAL) - F.col("_first") + 1).cast("int"),
+        F.col("_offset") + F.col(_LOCAL) - F.col("_first") + 1,
     )
     return out.select(*df.columns, position_col)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import enrich, marts
+from shoplake.operators import enrich, marts, reach
 from shoplake.session import run_dir
 from shoplake.sources.sinks import read_parquet, write_partitioned
 from shoplake.sources.tables import ddl_columns, read_purchases
@@ -72,6 +74,11 @@ def approx_daily_customers(spark, data_dir):
     return marts.approx_daily_customers(read_purchases(spark, data_dir))
 
 
+def customer_reach(spark, data_dir):
+    """Distinct customers per day, month and year, and per state and year."""
+    return reach.reach(reach.customer_bitmaps(_lines(spark, data_dir)))
+
+
 def mart_consistency_check(spark, data_dir):
     lines = _lines(spark, data_dir)
     return marts.mart_consistency_check({
@@ -100,19 +107,29 @@ def build_sales_marts(spark: SparkSession, purchases: DataFrame, out_dir: str) -
     cube marts; the category mart is rolled up from the written cube, whose
     measures are additive, instead of rescanning the lines. The distinct
     customer counts of the daily and state marts cannot be rolled up, so they
-    keep their own scans. Returns the number of purchase rows read.
+    keep their own scans. The marts are written at the same time, so that the
+    last tasks of one leave no executor idle. Returns the number of purchase
+    rows read.
     """
     read_obs = Observation("purchases_read")
-    lines = enrich.enrich_purchases(purchases.observe(read_obs, F.count(F.lit(1)).alias("rows")))
-    write_partitioned(marts.daily_sales(lines), f"{out_dir}/daily_sales", MART_LAYOUT["daily_sales"])
-    rows_read = read_obs.get["rows"]
-    plain = enrich.enrich_purchases(purchases)
-    write_partitioned(marts.state_sales(plain), f"{out_dir}/state_sales", MART_LAYOUT["state_sales"])
-    write_partitioned(marts.sales_cube(plain), f"{out_dir}/sales_cube", MART_LAYOUT["sales_cube"])
-    cube = read_mart(spark, out_dir, "sales_cube")
-    write_partitioned(marts.category_sales_from_cube(cube), f"{out_dir}/category_sales",
-                      MART_LAYOUT["category_sales"])
-    return rows_read
+    observed = enrich.enrich_purchases(purchases.observe(read_obs, F.count(F.lit(1)).alias("rows")))
+    lines = enrich.enrich_purchases(purchases)
+
+    def write(mart: DataFrame, name: str) -> None:
+        write_partitioned(mart, f"{out_dir}/{name}", MART_LAYOUT[name])
+
+    def write_cube() -> None:
+        write(marts.sales_cube(lines), "sales_cube")
+        write(marts.category_sales_from_cube(read_mart(spark, out_dir, "sales_cube")), "category_sales")
+
+    with ThreadPoolExecutor(3) as pool:
+        running = [
+            pool.submit(write_cube), pool.submit(write, marts.state_sales(lines), "state_sales"),
+            pool.submit(write, marts.daily_sales(observed), "daily_sales"),
+        ]
+        for job in running:
+            job.result()
+    return read_obs.get["rows"]
 
 
 MART_SCHEMAS = {

@@ -78,6 +78,14 @@ def test_funnel_matches_model(spark, data_root, name):
     assert {r.day: tuple(r)[1:] for r in plans.cart_funnel_daily(spark, folder).collect()} == want
 
 
+def test_totals_have_every_user(spark, small_dir):
+    events = [r.asDict() for r in read_table(spark, small_dir, "cart_events").collect()]
+    held = {user: items for user, (items, _) in cart_model.replay(events, AS_OF)[0].items()}
+    want = {e["user_id"]: (sum(i["quantity"] for i in held.get(e["user_id"], [])),
+                           sum((i["quantity"] * i["price"] for i in held.get(e["user_id"], [])), D(0))) for e in events}
+    assert {r.user_id: (r.total_items, r.total_price) for r in plans.cart_totals(spark, small_dir).collect()} == want
+
+
 def test_a_busy_user_is_spread_over_days(spark):
     # One user, 90 days, a command every two minutes, never silent and never cleared.
     rows = spark.range(65_000).selectExpr(

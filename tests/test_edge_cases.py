@@ -52,6 +52,18 @@ def test_mean_prices_are_rounded_once(spark):
     assert [str(r.avg_price) for r in catalog.price_drift(rows).collect()] == ["0.00"]
 
 
+def test_missing_categories_are_added_once(spark):
+    known = spark.createDataFrame([("A", "Lamps", None, "d", dt.datetime(2020, 1, 1))],
+                                  "category_id string, category_name string, parent_id string, description string, created_at timestamp_ntz")
+    products = spark.createDataFrame([("A",), ("B",), ("B",), ("b",), (None,)], "category_id string")
+    now = dt.datetime(2024, 1, 1)
+    once = catalog.category_upsert(known, products, F.lit(now))
+    want = {("A", "Lamps", None, "d", dt.datetime(2020, 1, 1)), ("B", "B", None, None, now), ("b", "b", None, None, now)}
+    assert sorted(map(tuple, once.collect())) == sorted(want)
+    again = catalog.category_upsert(once, products, F.lit(dt.datetime(2025, 1, 1)))
+    assert sorted(map(tuple, again.collect())) == sorted(want)
+
+
 def test_a_large_month_is_written_as_several_files(spark, scratch):
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     spark.conf.set(size, "64k")
