@@ -103,6 +103,29 @@ def latency_percentiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+#: Size of a stored sketch; its quantiles are off by less than 1 % of the ranks.
+SKETCH_SIZE = 800
+
+
+def latency_sketches(log: DataFrame) -> DataFrame:
+    """One mergeable quantile sketch of latencies per minute and label."""
+    return log.groupBy(F.date_trunc("minute", "ts").cast("timestamp_ntz").alias("minute"), "label").agg(
+        F.kll_sketch_agg_bigint("elapsed_ms", SKETCH_SIZE).alias("sketch"))
+
+
+def latency_by_period(sketches: DataFrame, period: Column) -> DataFrame:
+    """Latency quantiles per period, for each label and in total, from the sketches of its minutes.
+
+    ``period`` is any expression over ``minute``. The requests themselves are not read.
+    """
+    rows = sketches.select(period.alias("period"), F.explode(F.array("label", F.lit(TOTAL_LABEL))).alias("label"), "sketch")
+    whole = rows.groupBy("period", "label").agg(F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("s"))
+    return whole.select(
+        "period", "label", F.kll_sketch_get_n_bigint("s").alias("samples"),
+        *[F.kll_sketch_get_quantile_bigint("s", F.lit(q)).alias(f"p{int(q * 100)}") for q in PERCENTILES],
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements over a view ``request_log``.
 

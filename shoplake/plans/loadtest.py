@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from shoplake.operators import loadtest
+from shoplake.session import saved
 from shoplake.sources.tables import read_table
 
 
@@ -24,3 +27,9 @@ def failure_breakdown(spark, data_dir):
 
 def latency_percentiles(spark, data_dir):
     return loadtest.latency_percentiles(_log(spark, data_dir))
+
+
+def latency_by_quarter_hour(spark, data_dir):
+    """How latency developed: quantiles per label and quarter of an hour, from stored sketches."""
+    sketches = saved(loadtest.latency_sketches(_log(spark, data_dir)), "latency-sketches")
+    return loadtest.latency_by_period(sketches, F.window("minute", "15 minutes")["start"])

@@ -1,4 +1,4 @@
-"""Publish the sales marts and the unified order view as SQL tables."""
+"""Publish the sales marts, the unified order view and the order tables as SQL tables."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import enrich, lake, marts
+from shoplake.operators import orders as order_ops
 from shoplake.plans import orders, sales
 from shoplake.session import run_dir
 from shoplake.sources.sinks import register_table
-from shoplake.sources.tables import SCHEMAS, ddl_columns, ddl_of, read_purchases, table_path
+from shoplake.sources.tables import SCHEMAS, ddl_columns, ddl_of, read_purchases, read_table, table_path
 
 ALL_ORDERS_VIEW = "all_orders"
 
@@ -43,6 +44,27 @@ def published_years(spark: SparkSession, database: str) -> DataFrame:
     return out
 
 
+def publish_orders(spark: SparkSession, database: str, path: str, shop_orders: DataFrame,
+                   order_items: DataFrame, buckets: int = 64) -> None:
+    """Publish orders and their items as tables bucketed and sorted by order_id.
+
+    Queries that join or group the two by order read them without a shuffle. A bucket
+    should fit into an executor core's memory, so large shops need more of them.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, table in {"shop_orders": shop_orders, "order_items": order_items}.items():
+        (table.repartition(buckets, "order_id").write.bucketBy(buckets, "order_id").sortBy("order_id")
+         .option("path", f"{path}/{name}").saveAsTable(f"{database}.{name}"))
+
+
+def order_tables_publish(spark, data_dir, out_dir: str | None = None, database: str | None = None, buckets: int = 64):
+    """Publish the order tables, then audit the stored totals from them."""
+    out_dir = out_dir or run_dir(spark, "order_tables")
+    database = database or f"orders_{uuid.uuid4().hex[:8]}"
+    publish_orders(spark, database, out_dir, *[read_table(spark, data_dir, t) for t in ("shop_orders", "order_items")], buckets)
+    return order_ops.order_total_audit(spark.table(f"{database}.shop_orders"), spark.table(f"{database}.order_items"))
+
+
 def sales_tables_publish(spark, data_dir, out_dir: str | None = None, database: str | None = None):
     """Build marts and lake, publish them under a database of their own, and report by year."""
     out_dir = out_dir or run_dir(spark, "sales_tables")

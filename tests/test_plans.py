@@ -1,12 +1,14 @@
 """Plan properties: pushdown, pruning, partial aggregation, no Python in batch plans."""
 
 import datetime as dt
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoplake.operators import lake
-from shoplake.plans import carts, catalog, checkout, loadtest, orders, sales
+from shoplake.operators import orders as order_ops
+from shoplake.plans import carts, catalog, checkout, loadtest, orders, publish, sales
 from shoplake.sources.tables import read_table
 
 
@@ -60,6 +62,37 @@ def test_percentiles_are_values_with_close_ranks(spark, small_dir):
         assert got[label].samples == len(vals)
 
 
+def test_sketched_percentiles_have_close_ranks(spark, small_dir):
+    log = read_table(spark, small_dir, "request_log")
+    groups = {}
+    for r in log.collect():
+        start = r.ts.replace(minute=r.ts.minute // 15 * 15, second=0, microsecond=0)
+        for label in (r.label, "TOTAL"):
+            groups.setdefault((start, label), []).append(r.elapsed_ms)
+    found = {(r.period, r.label): r for r in loadtest.latency_by_quarter_hour(spark, small_dir).collect()}
+    assert {k: r.samples for k, r in found.items()} == {k: len(v) for k, v in groups.items()}
+    for key, values in groups.items():
+        for q, name in [(0.5, "p50"), (0.9, "p90"), (0.95, "p95"), (0.99, "p99")]:
+            v, slack = getattr(found[key], name), 0.01 + 1 / len(values)
+            assert sum(x < v for x in values) / len(values) - slack <= q <= sum(x <= v for x in values) / len(values) + slack
+
+
+def test_published_orders_join_without_a_shuffle(spark, small_dir, scratch):
+    name = f"orders_{uuid.uuid4().hex[:8]}"
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        audit = publish.order_tables_publish(spark, small_dir, scratch, name, buckets=8)
+        assert "SortMergeJoin" in _plan(audit) and "Exchange" not in _plan(audit)
+        lookup = order_ops.order_lookup(read_table(spark, small_dir, "order_actions"), spark.table(f"{name}.shop_orders"), spark.table(f"{name}.order_items"))
+        # Only the requested ids are shuffled.
+        moved = [line for line in _plan(lookup).splitlines() if "Exchange" in line]
+        assert moved and all("order_id" in line for line in moved)
+        assert _plan(lookup).count("Bucketed: true") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_approx_daily_customers_within_bounds(spark, data_root):
     d = f"{data_root}/sf0.01"
     got = {r.order_date: r for r in sales.approx_daily_customers(spark, d).collect()}
