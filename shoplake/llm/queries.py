@@ -59,7 +59,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document as token ids, and a digest of the text that they decode to."""
     model = _tokenizer("piece_bpe_32k.model", tokenizer_dir)
-    decoded = unigram.decode(unigram.encode(documents(spark, data_dir), model, ranked=True), model)
+    decoded = unigram.encode(documents(spark, data_dir), model, ranked=True, decoded=True)
     return decoded.select("doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 

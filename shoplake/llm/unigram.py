@@ -54,9 +54,10 @@ class Vocabulary:
             score = {i: -math.log(r + 1) - total for r, i in enumerate(sorted(plain, key=model.get_score, reverse=True))}
         else:
             score = {i: model.get_score(i) for i in plain}
-        self.scores = {self.pieces[i]: (score[i], i) for i in plain}
-        self.longest = max(map(len, self.scores))
-        self.unknown_score = min(s for s, _ in self.scores.values()) - UNKNOWN_PENALTY
+        #: (score, token) of every piece, and None for what is only the end of pieces.
+        self.endings = {self.pieces[i][k:]: None for i in plain for k in range(len(self.pieces[i]))}
+        self.endings |= {self.pieces[i]: (score[i], i) for i in plain}
+        self.unknown_score = min(score.values()) - UNKNOWN_PENALTY
 
     def fallback(self, char: str) -> list[int]:
         """Tokens of a character that no piece covers."""
@@ -67,34 +68,44 @@ class Vocabulary:
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Best segmentation of each word, as 32-bit token ids; the mark is added here.
 
-        ``forward[k]`` holds the best score of the first k characters and where
-        the last piece of that segmentation starts.
+        For the first k characters of a word, ``scores[k]`` is the best score,
+        ``starts[k]`` where the last piece of that segmentation starts, and
+        ``tokens[k]`` its token. The last piece is sought backwards, one character
+        more at a time, for as long as any piece ends so.
         """
         order = sorted(range(len(words)), key=words.__getitem__)
         out: list[bytes] = [b""] * len(words)
-        forward: list[tuple[float, int, int]] = [(0.0, 0, -1)]
-        scores, longest, before = self.scores, self.longest, ""
+        scores, starts, tokens = [0.0], [0], [-1]
+        ending, unknown, before = self.endings.get, self.unknown_score, ""
         for at in order:
             word = MARK + words[at].replace(" ", MARK)
             shared, most = 0, min(len(word), len(before))
             while shared < most and word[shared] == before[shared]:
                 shared += 1
-            del forward[shared + 1 :]
+            del scores[shared + 1 :], starts[shared + 1 :], tokens[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                best = (forward[end - 1][0] + self.unknown_score, end - 1, -1)
-                for start in range(max(0, end - longest), end):
-                    if piece := scores.get(word[start:end]):
-                        total = forward[start][0] + piece[0]
-                        if total > best[0] or best[2] < 0 and start == end - 1:
-                            best = (total, start, piece[1])
-                forward.append(best)
+                best, first, token = scores[-1] + unknown, end - 1, -1
+                for start in range(end - 1, -1, -1):
+                    if piece := ending(word[start:end], False):
+                        total = scores[start] + piece[0]
+                        if total >= best:  # of equal segmentations, the one with the longer last piece
+                            best, first, token = total, start, piece[1]
+                    elif piece is False:
+                        break
+                scores.append(best)
+                starts.append(first)
+                tokens.append(token)
             ids: list[int] = []
             end = len(word)
             while end:
-                _, start, token = forward[end]
-                ids.extend([token] if token >= 0 else reversed(self.fallback(word[start:end])))
+                start = starts[end]
+                if tokens[end] >= 0:
+                    ids.append(tokens[end])
+                else:
+                    ids.extend(reversed(self.fallback(word[start:end])))
                 end = start
-            out[at] = array("i", reversed(ids)).tobytes()
+            ids.reverse()
+            out[at] = array("i", ids).tobytes()
             before = word
         return out
 
@@ -108,24 +119,25 @@ class Vocabulary:
 
 
 @lru_cache(maxsize=1)
-def _word_memo(model_bytes: bytes, ranked: bool) -> WordMemo:
-    """Token ids per word, kept for all tasks that a Python worker runs."""
-    return WordMemo(Vocabulary(model_bytes, ranked).encode_words)
+def _vocabulary(model_bytes: bytes, ranked: bool) -> tuple[Vocabulary, WordMemo]:
+    """A vocabulary and the token ids of words, kept for all tasks that a Python worker runs."""
+    vocabulary = Vocabulary(model_bytes, ranked)
+    return vocabulary, WordMemo(vocabulary.encode_words)
 
 
 def encode(
-    docs: DataFrame, model_path: str, ranked: bool, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model_path: str, ranked: bool, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False
 ) -> DataFrame:
-    """Token ids of every document: id, ids (array of int).
+    """Token ids of every document: id, ids (array of int), and with ``decoded`` the text they stand for.
 
     One row per input row. A null or empty text gives an empty array. Other
-    columns, null and repeated ids do not matter. ``ranked`` says that the
+    columns, null and repeated ids do not matter; texts may be of any length. ``ranked`` says that the
     model's scores are merge ranks (see Vocabulary).
     """
     model_bytes = _read_bytes(model_path)
 
     def make():
-        memo = _word_memo(model_bytes, ranked)
+        vocabulary, memo = _vocabulary(model_bytes, ranked)
 
         def handle(batch: pa.RecordBatch) -> dict:
             rows = [b"".join(memo.of(pre_tokens(t.as_py() or ""))) for t in batch.column("text")]
@@ -133,14 +145,14 @@ def encode(
             for row in rows:
                 offsets.append(offsets[-1] + len(row) // 4)
             values = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(rows))])
-            return {"id": batch.column("id"), "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)}
+            ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+            return {"id": batch.column("id"), "ids": ids} | ({"text": vocabulary.decode(ids)} if decoded else {})
 
         return handle
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return each_batch(
-        docs.selectExpr(f"`{id_col}` as id", f"`{text_col}` as text"), make, f"id {kind}, ids array<int>"
-    ).withColumnRenamed("id", id_col)
+    schema = f"id {docs.schema[id_col].dataType.simpleString()}, ids array<int>{', text string' * decoded}"
+    rows = docs.selectExpr(f"`{id_col}` as id", f"`{text_col}` as text")
+    return each_batch(rows, make, schema).withColumnRenamed("id", id_col)
 
 
 def decode(tokens: DataFrame, model_path: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
