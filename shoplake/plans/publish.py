@@ -12,7 +12,7 @@ from shoplake.operators import orders as order_ops
 from shoplake.plans import orders, sales
 from shoplake.session import run_dir
 from shoplake.sources.sinks import register_table
-from shoplake.sources.tables import SCHEMAS, ddl_columns, ddl_of, read_purchases, read_table, table_path
+from shoplake.sources.tables import SCHEMAS, ddl_of, read_purchases, read_table, table_path
 
 ALL_ORDERS_VIEW = "all_orders"
 
