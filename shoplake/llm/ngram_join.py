@@ -209,30 +209,43 @@ def divide_skip(lists: list[list[int]], least: int) -> list[int]:
 def search_block(digests: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links between similar sets of a block, as many as connect them.
 
-    Each set in order of size is looked for among those before it.
+    Each set is first compared with the one of middling size. In a family of
+    near copies that links most of them, and these need no further links to
+    each other. So only the rest is indexed, and every set looked for in it.
     """
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     group = list(range(len(sets)))
+    links = []
 
     def root(i: int) -> int:
         while group[i] != i:
             group[i] = i = group[group[i]]
         return i
 
+    def link(i: int, j: int) -> bool:
+        """Whether the two sets are similar; joins their groups if so."""
+        small, large = sorted((len(sets[i]), len(sets[j])))
+        if small < needed(large):
+            return False
+        shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+        if 100 * shared < MIN_PERCENT * (small + large - shared):
+            return False
+        group[root(i)] = root(j)
+        links.append((digests[i], digests[j]))
+        return True
+
+    middle = order[len(order) // 2]
+    family = [i for i in order if i == middle or link(i, middle)]
+    rest = sorted(set(order).difference(family), key=lambda i: len(sets[i]))
     index: dict[int, list[int]] = {}
-    links = []
-    for place, i in enumerate(order):
+    for place, i in enumerate(rest + family if rest else []):
         ngrams = sets[i].tolist()
-        lists = [index[g] for g in ngrams if g in index]
-        for other in divide_skip(lists, needed(len(ngrams))):
-            j = order[other]
-            if root(i) != root(j):
-                shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * shared >= MIN_PERCENT * (len(sets[i]) + len(sets[j]) - shared):
-                    group[root(i)] = root(j)
-                    links.append((digests[i], digests[j]))
-        for g in ngrams:
-            index.setdefault(g, []).append(place)
+        for other in divide_skip([index[g] for g in ngrams if g in index], needed(len(ngrams))):
+            if root(i) != root(rest[other]):
+                link(i, rest[other])
+        if place < len(rest):
+            for g in ngrams:
+                index.setdefault(g, []).append(place)
     return links
 
 

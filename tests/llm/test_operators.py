@@ -137,6 +137,29 @@ def test_large_families_are_joined_in_parts(spark, monkeypatch):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_links_of_a_block_connect_all_similar_sets():
+    rng = random.Random(8)
+    for _ in range(60):
+        seeds = [rng.sample(range(200), 30) for _ in range(rng.randint(1, 4))]
+        sets = [np.unique([rng.randrange(200) if rng.random() < 0.07 else g for g in rng.choice(seeds)]).astype(np.uint64) for _ in range(25)]
+        wanted = list(range(25))
+        found = list(wanted)
+
+        def join(group, a, b):
+            old, new = group[a], group[b]
+            group[:] = [new if g == old else g for g in group]
+
+        for a in range(25):
+            for b in range(a):
+                if 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b])):
+                    join(wanted, a, b)
+        links = ngram_join.search_block(list(range(25)), sets)
+        for a, b in links:
+            assert 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))
+            join(found, a, b)
+        assert len({*zip(found, wanted, strict=True)}) == len({*found}) == len({*wanted})
+
+
 def test_divide_skip():
     rng = random.Random(1)
     for _ in range(200):
@@ -268,6 +291,18 @@ def test_boilerplate_is_removed_and_empty_shells_rejected(spark, monkeypatch):
     assert {r.doc_id: r.text for r in kept} == dict(enumerate(own[:8]))
 
 
+def test_pages_made_mostly_of_one_menu_are_rejected(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    menu = " ".join(word() for _ in range(60))
+    # Invented pages: the menu with a few words of their own, and whole texts of another kind.
+    rows = [(i, f"{menu}\n{' '.join(word() for _ in range(15))}", "h") for i in range(400)]
+    rows += [(i, " ".join(word() for _ in range(80)), "h") for i in range(400, 600)]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in quality.keep_good(pages).collect()} == {i: text for i, text, _ in rows[400:]}
+    assert {r.doc_id for r in quality.judge(pages).filter("kept").collect()} == set(range(400, 600))
+
+
 def test_near_copies_keep_their_shared_text(spark, monkeypatch):
     monkeypatch.setattr(quality, "MAX_DOCUMENTS_PER_LINE", 5)
     rng = random.Random(5)
@@ -295,6 +330,54 @@ def test_boilerplate_is_a_share_of_its_own_host(spark):
     assert kept == {i: rows[i][0] if host in "ac" else text for i, text, host in table}
 
 
+PERSONAL = {
+    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
+    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
+    "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
+}
+
+
+def _personal(text):
+    """Personal data by plain patterns, leftmost first, each match checked afterwards."""
+    for kind, pattern in PERSONAL.items():
+        for match in pattern.finditer(text):
+            digits = [int(c) for c in match[0] if c.isdigit()]
+            doubled = [d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))]
+            if {
+                "email": True,
+                "ip": kind == "ip" and all(int(part) < 256 for part in match[0].split(".")),
+                "card": 16 <= len(digits) <= 19 and sum(doubled) % 10 == 0,
+                "phone": 8 <= len(digits) <= 15,
+            }[kind]:
+                yield kind, match.start(), match.end()
+
+
+def test_personal_data_equals_the_patterns(spark, tmp_path):
+    rng = random.Random(10)
+    parts = ["a@b.c", "x.y", "@", ".", "-", " ", "+", "1", "25", "256", "10.0.0.1", "4111 1111 1111 1111", "(0)", "é", "\n", "+44 20 7946 0"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(4000)]
+    for text in texts:
+        assert sanitise.find_entities(text) == list(_personal(text))
+    rows = [*enumerate(texts[:200]), (200, None), (201, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for r in queries.personal_data(spark, str(tmp_path)).collect():
+        found = list(_personal(dict(rows)[r.doc_id] or ""))
+        base = [f"{k}:{a}:{b}" for k, a, b in found]
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(sum(k == kind for k, *_ in found) for kind in PERSONAL)
+        assert r.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
+        assert set(base) <= set(r.spans.split(",")) | {""}
+
+
+def test_near_words_of_very_many_entities():
+    # An invented log of addresses; long words and wide gaps do not cut the surroundings short.
+    text = " ".join(f"{'x' * 300} {' ' * 300} host{chr(97 + i % 26)} 10.0.{i // 250}.{i % 250}" for i in range(40_000))
+    spans = sanitise.find_ips(text)
+    near = sanitise.near_words(text, spans)
+    missing = (6 + 4 + 2) + (2 + 4 + 6 + 8)  # before the first addresses, after the last ones
+    assert len(spans) == 40_000 and len(near) == 16 * 40_000 - missing
+
+
 def test_personal_data_and_revealing_words(spark):
     # Invented people; the card number is a public test number.
     rng = random.Random(3)
