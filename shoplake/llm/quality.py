@@ -28,8 +28,13 @@ MAX_PERCENT_PER_LINE = 5
 MAX_DOCUMENTS_PER_LINE = 20
 #: Characters, in percent, that must be left once boilerplate lines are gone.
 MIN_LEFT_PERCENT = 30
-#: Five-word windows by which texts are recognised as near copies, those with the smallest hashes.
-SKETCH = 16
+#: Five-word windows by which texts are compared, those with the smallest hashes.
+SKETCH = 128
+#: How many of these bring texts together for the comparison.
+KEYS = 16
+#: Windows, in percent, that near copies have in common. A little less than the 80 of similar
+#: documents: the copies of one text differ more from each other than from it.
+NEAR_COPY_PERCENT = 75
 
 #: What tells a text from any other text.
 CONTENT = ["h1", "h2", "chars"]
@@ -101,7 +106,7 @@ def _content(text: Column) -> list[Column]:
 
 
 def _sketch(text: Column) -> Column:
-    """The smallest hashes of a text's five-word windows; near copies have most of them in common."""
+    """The smallest hashes of a text's five-word windows, ascending."""
 
     def windows(h: Column) -> Column:
         return F.transform(
@@ -114,21 +119,30 @@ def _sketch(text: Column) -> Column:
     return F.array_distinct(F.slice(F.sort_array(_let(hashes, windows)), 1, SKETCH))
 
 
+def _shared_percent(a: Column, b: Column) -> Column:
+    """Share of the windows of two texts that both have, judged by their sketches."""
+    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
+    return _let(smallest, lambda s: 100 * F.size(F.array_intersect(s, F.array_intersect(a, b))) / F.size(s))
+
+
 def _near_copies(texts: DataFrame) -> DataFrame:
-    """Texts (host, h1) that share most of their sketch with one other text of the host.
+    """Texts (host, h1) that are near copies of another text of the host.
 
-    Each hash of a sketch names the first text that has it. So a family of any
-    size is compared with its first member only, which is not returned.
+    Each of a text's KEYS smallest hashes names the first text that has it, and
+    the text is compared with those named. So a family of any size is compared
+    with its first members only, of which the very first is not returned.
+    Pages that share just a menu meet as well, but differ too much.
     """
-    keys = texts.select("host", "h1", F.size("sketch").alias("size"), F.explode("sketch").alias("key"))
+    keys = texts.select("host", "h1", F.explode("keys").alias("key"))
     firsts = (
         keys.groupBy("host", "key").agg(F.min("h1").alias("first"), F.count("*").alias("texts"))
         .filter(F.col("texts") > 1).drop("texts")
     )
+    pairs = keys.join(firsts, ["host", "key"]).filter(F.col("first") != F.col("h1")).select("host", "h1", "first").distinct()
+    sketches = texts.select("host", "h1", "sketch")
     return (
-        keys.join(firsts, ["host", "key"]).filter(F.col("first") != F.col("h1"))
-        .groupBy("host", "h1", "first", "size").agg(F.count("*").alias("shared"))
-        .filter(2 * F.col("shared") > F.col("size")).select("host", "h1").distinct()
+        pairs.join(sketches, ["host", "h1"]).join(sketches.toDF("host", "first", "other"), ["host", "first"])
+        .filter(_shared_percent(F.col("sketch"), F.col("other")) >= NEAR_COPY_PERCENT).select("host", "h1").distinct()
     )
 
 
@@ -143,8 +157,11 @@ def boilerplate(docs: DataFrame, host_col: str, text_col: str) -> DataFrame:
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
         lambda line: F.struct(_line_hash(line).alias("line"), F.char_length(line).alias("n")),
     )
+    # The upper halves of the hashes keep their order and tell two texts' windows apart well enough.
+    halves = F.transform("sketch", lambda h: F.shiftright(h, 32).cast("int"))
     texts = stored(
         docs.select(F.xxhash64(host_col).alias("host"), *_content(text), _sketch(text).alias("sketch"), lines.alias("lines"))
+        .select("host", *CONTENT, F.slice("sketch", 1, KEYS).alias("keys"), halves.alias("sketch"), "lines")
         .dropDuplicates(["host", *CONTENT]),
         "document-lines",
     )
