@@ -17,7 +17,11 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
+from bisect import bisect_left, bisect_right
 from collections import Counter
+from collections.abc import Callable
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -109,23 +113,28 @@ def find_entities(text: str) -> list[Span]:
     return found
 
 
+def _outside(spans: list[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """A function that tells whether a stretch of text overlaps none of the spans."""
+    spans = sorted(spans)
+    starts = [start for start, _ in spans]
+    ends = list(accumulate((end for _, end in spans), max, initial=0))
+    return lambda start, end: ends[bisect_left(starts, end)] <= start
+
+
 def near_words(text: str, spans: list[Span]) -> list[dict]:
     """Words beside each entity: the entity's value, the word and a hash of the surroundings."""
+    bounds = array("q", chain.from_iterable(word.span() for word in _WORD.finditer(text)))
+    starts, ends = bounds[::2], bounds[1::2]
+    outside = _outside([(start, end) for _, start, end in spans])
     found = []
     for kind, start, end in spans:
-        before = [w for w in _WORD.finditer(text, max(0, start - 30 * WINDOW), start)][-WINDOW:]
-        after = []
-        for word in _WORD.finditer(text, end, end + 30 * WINDOW):
-            after.append(word)
-            if len(after) == WINDOW:
-                break
-        context = zlib.crc32(" ".join(w[0] for w in before + after).encode())
-        for word in before + after:
-            at, to = word.span()
-            whole = not (at and text[at - 1].isalpha()) and not text[to : to + 1].isalpha()
-            if whole and all(to <= s or at >= e for _, s, e in spans):
-                entity = f"{kind}:{text[start:end].lower()}"
-                found.append({"entity": entity, "term": word[0].lower(), "context": context})
+        before, after = bisect_right(ends, start), bisect_left(starts, end)
+        near = [
+            (starts[i], ends[i]) for i in (*range(max(0, before - WINDOW), before), *range(after, min(len(starts), after + WINDOW)))
+        ]
+        context = zlib.crc32(" ".join(text[at:to] for at, to in near).encode())
+        entity = f"{kind}:{text[start:end].lower()}"
+        found += [{"entity": entity, "term": text[at:to].lower(), "context": context} for at, to in near if outside(at, to)]
     return found
 
 
@@ -161,10 +170,10 @@ def _places(texts: DataFrame, terms: DataFrame) -> DataFrame:
                 may = {term for term, h in hashes.items() if known[h >> 3] >> (h & 7) & 1}
                 if not may:
                     continue
-                taken = [(s["start"], s["end"]) for s in spans.as_py()]
+                outside = _outside([(s["start"], s["end"]) for s in spans.as_py()])
                 for word, term in words:
                     start, end = word.span()
-                    if term in may and all(end <= s or start >= e for s, e in taken):
+                    if term in may and outside(start, end):
                         for column, value in zip(out.values(), (row.as_py(), term, start, end), strict=True):
                             column.append(value)
             yield pa.RecordBatch.from_pydict(out, schema=found)
