@@ -8,19 +8,27 @@ depends on its own commands, not on how long the shop has been running.
 
 The watermark is the newest time seen, so that carts expire on time. Spark drops
 rows that are older than the watermark; commands must not be, so they carry no
-event time themselves. Each comes with a second row that holds only its time.
+event time themselves. Each comes with a second row that holds only its time and
+goes no further than the watermark.
+
+Calls to Spark's state, and converting rows and state field by field, take longer
+than the carts themselves. So users share state in small groups, commands and carts
+pass between Spark and Python as texts, and state is pickled.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+import json
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from decimal import Decimal
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor
 
 from shoplake.functions import carts as rules
 from shoplake.functions.calendar import epoch_millis
@@ -29,8 +37,8 @@ COMMAND = ["event_id", "ts", "action", "asin", "title", "price", "image", "quant
 EMITTED = (f"user_id bigint, place bigint, items {rules.ITEMS_TYPE}, totalItems bigint, totalPrice decimal(38,2), "
            "updatedAt timestamp_ntz")
 
-_COMMANDS = ("array<struct<event_id:bigint,ts:timestamp_ntz,action:string,asin:string,title:string,"
-             "price:decimal(10,2),image:string,quantity:int>>")
+# Groups of users that share state. It cannot change for a stream that has a checkpoint.
+GROUPS = 2**15
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
@@ -78,19 +86,19 @@ class LiveCarts(StatefulProcessor):
 
     def init(self, handle) -> None:
         self.handle = handle
-        cart = f"items {rules.ITEMS_TYPE}, updated timestamp_ntz"
-        # ``before`` is the user's previous day with commands.
-        self.days = handle.getMapState("days", "day int", f"before int, {cart}, commands {_COMMANDS}")
-        self.now = handle.getValueState("now", f"day int, {cart}, expired boolean, place bigint")
+        # Of each day: the user's previous day with commands, items and last change of the cart
+        # as the day began, and the day's commands.
+        self.days = handle.getMapState("days", "day int", "pickled binary")
+        # The last day with commands, the cart's items and last change, whether it expired, and its place.
+        self.now = handle.getValueState("now", "pickled binary")
 
     def close(self) -> None:
         pass
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         new: dict[int, dict[int, tuple]] = {}
-        for r in rows:
-            if r.event_id is not None:
-                new.setdefault((r.ts - _EPOCH).days, {})[r.event_id] = tuple(r[c] for c in COMMAND)
+        for event_id, ts, *rest in rows:
+            new.setdefault((ts - _EPOCH).days, {})[event_id] = (event_id, ts, *rest)
         if not new:
             return
         last, old, expired, place = None, EMPTY, False, 0
@@ -100,7 +108,7 @@ class LiveCarts(StatefulProcessor):
         known, day = {}, last
         while day is not None and day >= min(new):
             before, items, updated, commands = self.days.getValue((day,))
-            known[day] = before, _cart(items, updated), {c[0]: tuple(c) for c in commands}
+            known[day] = before, _cart(items, updated), {c[0]: c for c in commands}
             day = before
         # The cart as each known day ends is the one the next begins with.
         ends = dict(zip([day, *sorted(known)], [*(begun for _, (_, begun, _) in sorted(known.items())), old], strict=True))
@@ -149,6 +157,142 @@ class LiveCarts(StatefulProcessor):
         return _millis(cart.updated + self.lifetime)
 
 
+class Members:
+    """State and timers of a group of users, offered to ``LiveCarts`` as those of one ``user``.
+
+    Each call to Spark's state takes longer than a cart, so the group's users share its
+    values: one with their carts, one for each week with commands, and the earliest timer.
+    """
+
+    def __init__(self, handle):
+        self.handle = handle
+        self.shared = handle.getValueState("carts", "pickled binary")
+        self.by_week = handle.getMapState("weeks", "week int", "pickled binary")
+
+    def getValueState(self, *_):
+        return self
+
+    def getMapState(self, *_):
+        return self
+
+    def load(self) -> None:
+        self.carts, self.due, self.stored, self.timer = {}, {}, set(), None
+        if self.shared.exists():
+            self.carts, self.due, self.stored, self.timer = pickle.loads(self.shared.get()[0])
+        self.weeks, self.changed = {}, set()
+
+    def save(self) -> None:
+        for week in self.changed:
+            self.by_week.updateValue((week,), (pickle.dumps(self.weeks[week], 5),))
+        first = min(self.due.values(), default=None)
+        if first != self.timer:
+            if self.timer is not None:
+                self.handle.deleteTimer(self.timer)
+            if first is not None:
+                self.handle.registerTimer(first)
+        self.shared.update((pickle.dumps((self.carts, self.due, self.stored | self.changed, first), 5),))
+
+    def exists(self) -> bool:
+        return self.user in self.carts
+
+    def get(self) -> tuple:
+        return self.carts[self.user]
+
+    def update(self, value: tuple) -> None:
+        self.carts[self.user] = value
+
+    def _week(self, week: int) -> dict[tuple[int, int], tuple]:
+        if week not in self.weeks:
+            self.weeks[week] = pickle.loads(self.by_week.getValue((week,))[0]) if week in self.stored else {}
+        return self.weeks[week]
+
+    def getValue(self, key: tuple[int]) -> tuple:
+        return self._week(key[0] // 7)[self.user, key[0]]
+
+    def updateValue(self, key: tuple[int], value: tuple) -> None:
+        self._week(key[0] // 7)[self.user, key[0]] = value
+        self.changed.add(key[0] // 7)
+
+    def registerTimer(self, at: int) -> None:
+        self.due[self.user] = at
+
+    def deleteTimer(self, at: int) -> None:
+        self.due.pop(self.user, None)
+
+
+class GroupedCarts(StatefulProcessor):
+    """``LiveCarts`` for groups of users. Commands come and carts leave as texts."""
+
+    def __init__(self, ttl_hours: int = rules.TTL_HOURS):
+        self.users = LiveCarts(ttl_hours)
+
+    def init(self, handle) -> None:
+        self.members = Members(handle)
+        self.users.init(self.members)
+
+    def close(self) -> None:
+        pass
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        commands: dict[int, list[tuple]] = {}
+        for *_, command in rows:
+            user, event_id, ts, *rest = _read(command).values()
+            commands.setdefault(user, []).append((event_id, dt.datetime.fromisoformat(ts), *rest))
+        return self._each(commands, lambda user: self.users.handleInputRows((user,), commands[user], timerValues))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        self.members.load()
+        self.members.timer = None  # Spark deletes the timer that fired
+        now = timerValues.getCurrentWatermarkInMs()
+        due = {user: at for user, at in self.members.due.items() if at <= now}
+        for user in due:
+            del self.members.due[user]
+        return self._each(due, lambda user: self.users.handleExpiredTimer((user,), timerValues, ExpiredTimerInfo(due[user])), False)
+
+    def _each(self, users: Iterable[int], carts: Callable[[int], Iterator[Row]], load: bool = True) -> Iterator[Row]:
+        if load:
+            self.members.load()
+
+        def found() -> Iterator[Row]:
+            for self.members.user in users:
+                yield from carts(self.members.user)
+
+        yield from _packed(found())
+        self.members.save()
+
+
+_read = json.JSONDecoder(parse_float=Decimal).decode
+
+
+def _packed(carts: Iterator[Row]) -> Iterator[Row]:
+    """Up to a hundred carts a text. Successive carts share most lines, so they refer to them by number."""
+    while some := list(islice(carts, 100)):
+        lines: dict[tuple, int] = {}
+        found = [{"user_id": user, "place": place, "items": [lines.setdefault(i, len(lines)) for i in items],
+                  "totalItems": n, "totalPrice": price, "updatedAt": at} for user, place, items, n, price, at in some]
+        yield Row(packed=json.dumps({"lines": list(lines), "carts": found}, default=str))
+
+
+_PACKED = ("lines array<array<string>>, carts array<struct<user_id:bigint,place:bigint,items:array<int>,"
+           "totalItems:bigint,totalPrice:decimal(38,2),updatedAt:string>>")
+
+
+def _unpacked(packed: DataFrame) -> DataFrame:
+    """One row per cart from the texts of ``GroupedCarts``."""
+    def line(values: Column) -> Column:
+        return F.struct(*[values[n] for n in range(6)]).cast(rules.ITEM_TYPE)
+
+    def cart(c: Column) -> Column:
+        items = F.transform(c["items"], lambda n: F.col("lines")[n])
+        return F.struct(c["user_id"].alias("user_id"), c["place"].alias("place"), items.alias("items"),
+                        c["totalItems"].alias("totalItems"), c["totalPrice"].alias("totalPrice"),
+                        c["updatedAt"].cast("timestamp_ntz").alias("updatedAt"))
+
+    read = packed.select(F.from_json("packed", _PACKED, {"mode": "FAILFAST"}).alias("p"))
+    return (read.select(F.transform("p.lines", line).alias("lines"), "p.carts")
+            .select(F.inline(F.transform("carts", cart))))
+
+
 def _millis(ts: dt.datetime) -> int:
     """Milliseconds since 1970, rounded up."""
     return -((_EPOCH - ts) // dt.timedelta(milliseconds=1))
@@ -166,10 +310,14 @@ def _emitted(user_id: int, place: int, cart: Cart) -> Row:
 
 def live_carts(events: DataFrame, ttl_hours: int = rules.TTL_HOURS) -> DataFrame:
     """A stream of every cart as it changes and expires; ``place`` counts a user's emitted carts."""
-    fields = [F.when(matters(), F.col(c)).alias(c) for c in COMMAND]
-    nothing = [F.lit(None).cast(events.schema[c].dataType).alias(c) for c in COMMAND]
+    as_text = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    command = F.when(matters(), F.to_json(F.struct("user_id", *COMMAND), as_text)).alias("command")
     clock = F.timestamp_millis(epoch_millis(F.col("ts"))).alias("clock")
-    rows = events.select("user_id", F.explode(F.array(
-        F.struct(F.lit(None).cast("timestamp").alias("clock"), *fields), F.struct(clock, *nothing))).alias("r"))
-    timed = rows.select("user_id", "r.*").where("event_id is not null or clock is not null").withWatermark("clock", "0 seconds")
-    return timed.groupBy("user_id").transformWithState(LiveCarts(ttl_hours), EMITTED, "update", "eventTime")
+    group = F.pmod(F.xxhash64("user_id"), F.lit(GROUPS)).cast("int").alias("users")
+    rows = events.select(group, F.inline(F.array(
+        F.struct(F.lit(None).cast("timestamp").alias("clock"), command),
+        F.struct(clock, F.lit(None).cast("string").alias("command")))))
+    timed = rows.where("command is not null or clock is not null").withWatermark("clock", "0 seconds").where("clock is null").drop("clock")
+    packed = timed.groupBy("users").transformWithState(GroupedCarts(ttl_hours), "packed string", "update", "eventTime")
+    # A busy user's carts come from one task; many read and write them.
+    return _unpacked(packed.repartition("packed"))

@@ -1,6 +1,8 @@
 """The keyed state of live carts against a plain walk of the rules, without Spark."""
 
 import datetime as dt
+import json
+import random
 from decimal import Decimal as D
 
 import cart_model
@@ -8,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
 
-from shoplake.streaming.live_carts import COMMAND, LiveCarts, _millis
+from shoplake.streaming.live_carts import COMMAND, GroupedCarts, LiveCarts, _millis
 
 
 class Value:
@@ -128,3 +130,35 @@ def test_a_command_reads_its_own_day_only():
     assert user.handle.map.reads == 1
     # A late command changes the days after it only as long as their carts differ.
     assert user.batch([_event(1001, 24 * 290 + 11, "add")]) == user.batch([])
+
+
+class Watermark:
+    def __init__(self, now):
+        self.getCurrentWatermarkInMs = lambda: now
+
+
+def test_users_of_a_group_share_calls_to_state(monkeypatch):
+    writes = []
+    for kind, name in ((Value, "update"), (Map, "updateValue")):
+        monkeypatch.setattr(kind, name, lambda self, *given, write=getattr(kind, name): (writes.append(given), write(self, *given)))
+    rng = random.Random(5)
+    events = [_event(n, rng.randrange(150), rng.choice(["add", "add", "update", "remove", "clear"]), rng.choice("ABC"), quantity=rng.randrange(4))
+              | {"user_id": rng.randrange(200)} for n in range(3000)]
+    carts, handle, clock, last = GroupedCarts(), Handle(), 0, {}
+    carts.init(handle)
+    for k in range(0, 3000, 1000):
+        some, before = events[k : k + 1000], len(writes)
+        texts = [json.dumps({c: e[c] for c in ["user_id", *COMMAND]} | {"ts": e["ts"].isoformat(), "price": 1.5}) for e in some]
+        found = list(carts.handleInputRows((1,), iter([Row(users=1, command=t) for t in texts]), None))
+        clock = max(clock, *(_millis(e["ts"]) for e in some))
+        for at in sorted(t for t in handle.timers if t <= clock):
+            handle.timers.discard(at)
+            found += carts.handleExpiredTimer((1,), Watermark(clock), Expired(at))
+        assert len(writes) - before <= 5  # two weeks of commands, and the carts once or twice
+        for text in found:
+            packed = json.loads(text.packed)
+            for c in packed["carts"]:
+                assert c["place"] == last.get(c["user_id"], [0])[0] + 1
+                last[c["user_id"]] = c["place"], [(packed["lines"][i][0], packed["lines"][i][4]) for i in c["items"]]
+    want = cart_model.replay(events)[3]
+    assert {u: items for u, (_, items) in last.items()} == {u: [(i["asin"], i["quantity"]) for i in items] for u, (items, _) in want.items()}

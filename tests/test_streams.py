@@ -103,3 +103,16 @@ def test_carts_are_emitted_when_they_change_and_expire(spark, scratch):
         emitted = {tuple(r) for r in spark.read.parquet(f"{work}/emitted").select("user_id", "totalItems", "place").collect()}
         assert {r[:2] for r in emitted - seen} == wanted[n]
         seen = emitted
+
+
+def test_reads_expire_carts_and_texts_stay_as_they_are(spark, scratch):
+    src, work, ts = f"{scratch}/src", f"{scratch}/work", dt.datetime(2024, 1, 1, 2, 3, 4, 123456)
+    title = 'Lamp "20 W"\n\\ \u00e9 \U0001f4a1'  # made up for the test
+    events = [(1, ts, 1, "add", "A1", title, D("0.10"), None, None), (2, ts + dt.timedelta(hours=9), 2, "add", "A1", title, D("2.00"), "", 3),
+              (3, ts + dt.timedelta(hours=25), 3, "get", None, None, None, None, None)]
+    spark.createDataFrame(events, SCHEMAS["cart_events"]).write.parquet(src)
+    found = {r.user_id: r for r in jobs.run_cart_state(spark, src, work).collect()}
+    assert found.keys() == {1, 2}
+    assert tuple(found[1])[1:] == ([], 0, D("0.00"), None)
+    assert [tuple(i) for i in found[2]["items"]] == [("A1", title, D("2.00"), "", 3, events[1][1])]
+    assert tuple(found[2])[2:] == (3, D("6.00"), events[1][1])
