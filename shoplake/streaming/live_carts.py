@@ -13,7 +13,7 @@ goes no further than the watermark.
 
 Calls to Spark's state, and converting rows and state field by field, take longer
 than the carts themselves. So users share state in small groups, commands and carts
-pass between Spark and Python as texts, and state is pickled.
+pass between Spark and Python as texts, and state is pickled. Spark adds up the carts.
 """
 
 from __future__ import annotations
@@ -79,10 +79,14 @@ def matters() -> Column:
 
 
 class LiveCarts(StatefulProcessor):
-    """Emits a user's cart after each successful change or clear, and empty once it expires."""
+    """Emits a user's cart after each successful change or clear, and empty once it expires.
 
-    def __init__(self, ttl_hours: int = rules.TTL_HOURS):
+    ``emitted`` makes what is emitted from the user, the cart's place and the cart.
+    """
+
+    def __init__(self, ttl_hours: int = rules.TTL_HOURS, emitted: Callable[[int, int, Cart], tuple] | None = None):
         self.lifetime = dt.timedelta(hours=ttl_hours)
+        self.emitted = emitted or _emitted
 
     def init(self, handle) -> None:
         self.handle = handle
@@ -97,8 +101,8 @@ class LiveCarts(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         new: dict[int, dict[int, tuple]] = {}
-        for event_id, ts, *rest in rows:
-            new.setdefault((ts - _EPOCH).days, {})[event_id] = (event_id, ts, *rest)
+        for command in rows:
+            new.setdefault((command[1] - _EPOCH).days, {})[command[0]] = tuple(command)
         if not new:
             return
         last, old, expired, place = None, EMPTY, False, 0
@@ -129,16 +133,16 @@ class LiveCarts(StatefulProcessor):
                     live = newest is None or (command[1], command[0]) > newest
                     if live and shown == cart != EMPTY and self._due(cart) <= _millis(command[1]):
                         place, shown = place + 1, EMPTY
-                        yield _emitted(key[0], place, EMPTY)
+                        yield self.emitted(key[0], place, EMPTY)
                     cart, succeeded = apply(cart, command, self.lifetime)
                     changed |= succeeded
                     if live and succeeded:
                         place, shown = place + 1, cart
-                        yield _emitted(key[0], place, cart)
+                        yield self.emitted(key[0], place, cart)
             before = day
         if shown != cart or (changed and not place):
             place += 1
-            yield _emitted(key[0], place, cart)
+            yield self.emitted(key[0], place, cart)
         self.now.update((before, list(cart.items.values()), cart.updated, False, place))
         if old.updated != cart.updated and old.updated is not None and not expired:
             self.handle.deleteTimer(self._due(old))
@@ -151,7 +155,7 @@ class LiveCarts(StatefulProcessor):
         if not expired and cart.updated is not None and self._due(cart) <= expiredTimerInfo.getExpiryTimeInMs():
             # The cart itself stays, for commands that were sent in time but arrive later.
             self.now.update((day, list(cart.items.values()), updated, True, place + 1))
-            yield _emitted(key[0], place + 1, EMPTY)
+            yield self.emitted(key[0], place + 1, EMPTY)
 
     def _due(self, cart: Cart) -> int:
         return _millis(cart.updated + self.lifetime)
@@ -224,7 +228,7 @@ class GroupedCarts(StatefulProcessor):
     """``LiveCarts`` for groups of users. Commands come and carts leave as texts."""
 
     def __init__(self, ttl_hours: int = rules.TTL_HOURS):
-        self.users = LiveCarts(ttl_hours)
+        self.users = LiveCarts(ttl_hours, lambda *cart: cart)
 
     def init(self, handle) -> None:
         self.members = Members(handle)
@@ -235,9 +239,11 @@ class GroupedCarts(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         commands: dict[int, list[tuple]] = {}
-        for *_, command in rows:
-            user, event_id, ts, *rest = _read(command).values()
-            commands.setdefault(user, []).append((event_id, dt.datetime.fromisoformat(ts), *rest))
+        texts = (command for *_, command in rows)
+        while some := ",".join(islice(texts, 100)):
+            for command in _read(f"[{some}]"):
+                user, event_id, ts, *rest = command.values()
+                commands.setdefault(user, []).append((event_id, dt.datetime.fromisoformat(ts), *rest))
         return self._each(commands, lambda user: self.users.handleInputRows((user,), commands[user], timerValues))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
@@ -261,20 +267,19 @@ class GroupedCarts(StatefulProcessor):
         self.members.save()
 
 
-_read = json.JSONDecoder(parse_float=Decimal).decode
+_read = json.JSONDecoder(parse_float=str).decode  # prices stay as they are written
 
 
-def _packed(carts: Iterator[Row]) -> Iterator[Row]:
+def _packed(carts: Iterator[tuple[int, int, Cart]]) -> Iterator[Row]:
     """Up to a hundred carts a text. Successive carts share most lines, so they refer to them by number."""
     while some := list(islice(carts, 100)):
         lines: dict[tuple, int] = {}
-        found = [{"user_id": user, "place": place, "items": [lines.setdefault(i, len(lines)) for i in items],
-                  "totalItems": n, "totalPrice": price, "updatedAt": at} for user, place, items, n, price, at in some]
-        yield Row(packed=json.dumps({"lines": list(lines), "carts": found}, default=str))
+        found = [{"user_id": user, "place": place, "items": [lines.setdefault(i, len(lines)) for i in cart.items.values()],
+                  "updatedAt": cart.updated} for user, place, cart in some]
+        yield Row(packed=json.dumps({"lines": list(lines), "carts": found}, default=str, check_circular=False))
 
 
-_PACKED = ("lines array<array<string>>, carts array<struct<user_id:bigint,place:bigint,items:array<int>,"
-           "totalItems:bigint,totalPrice:decimal(38,2),updatedAt:string>>")
+_PACKED = "lines array<array<string>>, carts array<struct<user_id:bigint,place:bigint,items:array<int>,updatedAt:string>>"
 
 
 def _unpacked(packed: DataFrame) -> DataFrame:
@@ -285,17 +290,19 @@ def _unpacked(packed: DataFrame) -> DataFrame:
     def cart(c: Column) -> Column:
         items = F.transform(c["items"], lambda n: F.col("lines")[n])
         return F.struct(c["user_id"].alias("user_id"), c["place"].alias("place"), items.alias("items"),
-                        c["totalItems"].alias("totalItems"), c["totalPrice"].alias("totalPrice"),
                         c["updatedAt"].cast("timestamp_ntz").alias("updatedAt"))
 
     read = packed.select(F.from_json("packed", _PACKED, {"mode": "FAILFAST"}).alias("p"))
     return (read.select(F.transform("p.lines", line).alias("lines"), "p.carts")
-            .select(F.inline(F.transform("carts", cart))))
+            .select(F.inline(F.transform("carts", cart)))
+            .select("user_id", "place", "items", rules.total_items(F.col("items")).alias("totalItems"),
+                    rules.total_price(F.col("items")).alias("totalPrice"), "updatedAt"))
 
 
 def _millis(ts: dt.datetime) -> int:
     """Milliseconds since 1970, rounded up."""
-    return -((_EPOCH - ts) // dt.timedelta(milliseconds=1))
+    since = ts - _EPOCH
+    return since.days * 86_400_000 + since.seconds * 1000 - -since.microseconds // 1000
 
 
 def _cart(items: list, updated: dt.datetime | None) -> Cart:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
 
-from shoplake.streaming.live_carts import COMMAND, GroupedCarts, LiveCarts, _millis
+from shoplake.streaming.live_carts import COMMAND, GroupedCarts, LiveCarts, _millis, _unpacked
 
 
 class Value:
@@ -162,3 +162,23 @@ def test_users_of_a_group_share_calls_to_state(monkeypatch):
                 last[c["user_id"]] = c["place"], [(packed["lines"][i][0], packed["lines"][i][4]) for i in c["items"]]
     want = cart_model.replay(events)[3]
     assert {u: items for u, (_, items) in last.items()} == {u: [(i["asin"], i["quantity"]) for i in items] for u, (items, _) in want.items()}
+
+
+def _text(e):
+    price = "null" if e["price"] is None else str(e["price"])
+    fields = {c: e[c] for c in ["user_id", *COMMAND]} | {"ts": e["ts"].isoformat(), "price": "PRICE"}
+    return Row(users=1, command=json.dumps(fields).replace('"PRICE"', price))
+
+
+def test_totals_come_from_the_lines(spark):
+    # More commands than are read at a time, a repeated one, a missing quantity and price, and a cart emptied at the end.
+    events = [_event(n, n / 60, "add", f"P{n % 7}", D("19.99") + n % 7, None if n % 5 else 3) for n in range(250)]
+    events += [events[3], _event(300, 6, "update", "P1", None, 2), _event(301, 7, "add", "P1") | {"user_id": 2}, _event(302, 8, "clear", None, None) | {"user_id": 2}]
+    user, carts = User(), GroupedCarts()
+    carts.init(Handle())
+    want = user.batch([e for e in events if e["user_id"] == 1])
+    packed = list(carts.handleInputRows((1,), map(_text, events), None))
+    assert all(c.keys() == {"user_id", "place", "items", "updatedAt"} for p in packed for c in json.loads(p.packed)["carts"])
+    got = _unpacked(spark.createDataFrame(packed, "packed string")).orderBy("user_id", "place").collect()
+    assert [tuple(r)[1:] for r in got if r.user_id == 1] == [tuple(r)[1:] for r in want[:251]]
+    assert [(r["items"], r.totalItems, r.totalPrice, r.updatedAt) for r in got if r.user_id == 2][-1] == ([], 0, D(0), None)
