@@ -116,6 +116,19 @@ def segments(events: DataFrame, ttl_hours: int = rules.TTL_HOURS, busy: int = BU
         _judge(rows.join(users, "user_id", "left_semi"), True, ttl_hours))
 
 
+def of_recent_users(events: DataFrame, as_of: dt.datetime, ttl_hours: int = rules.TTL_HOURS) -> DataFrame:
+    """The commands of users who may have a cart at ``as_of``.
+
+    A cart outlives its last change by ``ttl_hours``. So all others have none, whatever they sent before.
+    """
+    end = F.lit(as_of).cast("timestamp_ntz")
+    lasting = (F.col("ts") < end) & (F.col("ts") > rules.expires_at(end, -ttl_hours))
+    changes = events.where(lasting & rules.effect().isin(rules.ADD, rules.SET, rules.DROP))
+    # Once saved, their size is known, and the log need not be shuffled to find a few users' commands.
+    users = saved(changes.select("user_id").distinct(), "recent-users")
+    return events.join(users, "user_id", "left_semi")
+
+
 def replay(events: DataFrame, as_of: dt.datetime, ttl_hours: int = rules.TTL_HOURS, busy: int = BUSY) -> DataFrame:
     """The judged commands sent before ``as_of``."""
     # Copies of a command are identical, so the filter may go first and reaches the scan.

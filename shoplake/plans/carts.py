@@ -21,7 +21,8 @@ def cart_replay(spark, data_dir, as_of=REPORT_AS_OF):
 
 def cart_totals(spark, data_dir, as_of=REPORT_AS_OF):
     events = read_table(spark, data_dir, "cart_events")
-    return carts.cart_totals(events, carts.carts_at(carts.replay(events, as_of), as_of))
+    judged = carts.replay(carts.of_recent_users(events, as_of), as_of)
+    return carts.cart_totals(events, carts.carts_at(judged, as_of))
 
 
 def expired_carts(spark, data_dir, as_of=REPORT_AS_OF):

@@ -86,6 +86,21 @@ def test_totals_have_every_user(spark, small_dir):
     assert {r.user_id: (r.total_items, r.total_price) for r in plans.cart_totals(spark, small_dir).collect()} == want
 
 
+def test_totals_replay_only_users_who_may_have_a_cart(spark, scratch, monkeypatch):
+    def add(n, user, hours, action="add", quantity=2):
+        return (n, AS_OF - dt.timedelta(hours=hours), user, action, "A", "Cup", D("5.00"), None, quantity)
+
+    rows = [add(1, 1, 40), add(2, 1, 23), add(3, 2, 24), add(4, 3, 25), add(5, 3, 2, "get"), add(6, 4, 30), add(7, 4, 10, "update", 3),
+            add(8, 5, 1), add(9, 5, 0), add(10, 6, 30), add(11, 6, -1), add(12, 7, 3), add(13, 7, 2, "clear")]
+    rows += [rows[1], add(14, 8, 20), add(15, 8, 1, "update", 3)]
+    spark.createDataFrame(rows, SCHEMAS["cart_events"]).write.parquet(f"{scratch}/cart_events.parquet")
+    replayed, replay = [], carts.replay
+    monkeypatch.setattr(carts, "replay", lambda events, *rest: (replayed.append(events), replay(events, *rest))[1])
+    got = {r.user_id: (r.total_items, r.total_price) for r in plans.cart_totals(spark, scratch).collect()}
+    assert got == {1: (4, D(20)), 2: (0, 0), 3: (0, 0), 4: (3, D(15)), 5: (2, D(10)), 6: (0, 0), 7: (0, 0), 8: (3, D(15))}
+    assert {r.user_id for r in replayed[0].select("user_id").collect()} == {1, 4, 5, 7, 8}
+
+
 def test_a_busy_user_is_spread_over_days(spark):
     # One user, 90 days, a command every two minutes, never silent and never cleared.
     rows = spark.range(65_000).selectExpr(
