@@ -15,14 +15,17 @@ def _folded(spark, data_dir, as_of=REPORT_AS_OF):
     return carts.replay(read_table(spark, data_dir, "cart_events"), as_of)
 
 
+def _live(events, as_of):
+    return carts.carts_at(carts.replay(carts.of_recent_users(events, as_of), as_of), as_of)
+
+
 def cart_replay(spark, data_dir, as_of=REPORT_AS_OF):
-    return carts.carts_at(_folded(spark, data_dir, as_of), as_of)
+    return _live(read_table(spark, data_dir, "cart_events"), as_of)
 
 
 def cart_totals(spark, data_dir, as_of=REPORT_AS_OF):
     events = read_table(spark, data_dir, "cart_events")
-    judged = carts.replay(carts.of_recent_users(events, as_of), as_of)
-    return carts.cart_totals(events, carts.carts_at(judged, as_of))
+    return carts.cart_totals(events, _live(events, as_of))
 
 
 def expired_carts(spark, data_dir, as_of=REPORT_AS_OF):

@@ -101,6 +101,19 @@ def test_totals_replay_only_users_who_may_have_a_cart(spark, scratch, monkeypatc
     assert {r.user_id for r in replayed[0].select("user_id").collect()} == {1, 4, 5, 7, 8}
 
 
+def test_carts_at_a_time_replay_only_users_who_may_have_one(spark, small_dir, monkeypatch):
+    events = [r.asDict() for r in read_table(spark, small_dir, "cart_events").collect()]
+    last = max(e["ts"] for e in events if e["action"] == "add" and e["ts"] < AS_OF)
+    replayed, replay = [], carts.replay
+    monkeypatch.setattr(carts, "replay", lambda events, *rest: (replayed.append(events), replay(events, *rest))[1])
+    for as_of in (last + dt.timedelta(minutes=1), last - dt.timedelta(days=20), last + dt.timedelta(days=400)):
+        got = {r.user_id: ([i.asDict() for i in r["items"]], r.updatedAt) for r in plans.cart_replay(spark, small_dir, as_of).collect()}
+        assert got == cart_model.replay(events, as_of)[0]
+        users = {r.user_id for r in replayed.pop().select("user_id").distinct().collect()}
+        assert users >= got.keys()
+        assert users <= {e["user_id"] for e in events if as_of - dt.timedelta(hours=24) < e["ts"] < as_of}
+
+
 def test_a_busy_user_is_spread_over_days(spark):
     # One user, 90 days, a command every two minutes, never silent and never cleared.
     rows = spark.range(65_000).selectExpr(
